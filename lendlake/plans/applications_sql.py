@@ -340,3 +340,11 @@ FROM f"""
         for i, c in enumerate(_PROFILE_COLUMNS, start=1)
     )
 )
+
+APPLICATIONS_BATCH_ETL_SQL = f"""
+WITH {TYPED_APPLICATIONS}
+SELECT application_id, event_time, customer_id, region_code, product_type, requested_amount, term_months,
+  credit_score, risk_level, decision_status, approved_amount, channel, employee_review_flag, processing_time_sec,
+  event_ts, is_approved, is_manual_review, is_rejected
+FROM typed
+"""

@@ -204,3 +204,5 @@ SELECT campaign_type, CAST(count(*) AS BIGINT) AS answered_calls,
   {r2('count(*) FILTER (WHERE converted) / count(*) * 100')} AS conversion_rate_percent
 FROM c GROUP BY campaign_type
 """
+
+CALLS_SNAPSHOT_EXPORT_SQL = CALLS_KEYED_LOAD_SQL

@@ -200,3 +200,13 @@ SELECT p.n AS customer_number,
   a.last_event_ts, c.last_call_ts
 FROM people p LEFT JOIN a ON a.n = p.n LEFT JOIN m ON m.n = p.n LEFT JOIN c ON c.n = p.n
 """
+
+MESSAGES_FLATTEN_JOB_SQL = f"""WITH {FLAT_MESSAGES}
+SELECT application_id, customer_id, region_code, amount, term_months, score, risk_level, document_type,
+  document_status, decision_status, submitted_at
+FROM flat
+"""
+
+MESSAGES_OFFSET_RANGE_READ_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS json_value FROM loan_messages
+"""
