@@ -206,3 +206,7 @@ FROM c GROUP BY campaign_type
 """
 
 CALLS_SNAPSHOT_EXPORT_SQL = CALLS_KEYED_LOAD_SQL
+
+CALLS_STREAM_STATUS_COUNTS_SQL = """
+SELECT region_code, call_status, CAST(count(*) AS BIGINT) AS lines_count FROM call_records GROUP BY 1, 2
+"""

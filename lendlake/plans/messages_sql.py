@@ -210,3 +210,15 @@ FROM flat
 MESSAGES_OFFSET_RANGE_READ_SQL = """
 SELECT "partition", "offset", "timestamp", decode(value) AS json_value FROM loan_messages
 """
+
+MESSAGES_STREAM_FLATTEN_SQL = f"""WITH {FLAT_MESSAGES}
+SELECT "partition", "offset", application_id, customer_id, region_code, amount, term_months, score, risk_level,
+  document_type, document_status, decision_status, submitted_at
+FROM flat
+"""
+
+MESSAGES_STREAM_MART_SQL = MESSAGE_ANALYTICS_SQL
+
+MESSAGES_HOURLY_DECISIONS_STREAM_SQL = MESSAGES_HOURLY_DECISIONS_SQL
+
+MESSAGES_STREAM_DEDUP_SQL = MESSAGES_FIRST_PER_APPLICATION_SQL
