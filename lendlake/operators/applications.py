@@ -401,3 +401,48 @@ def credit_score_quantiles_by_product(typed: DataFrame, accuracy: int = 20000) -
             F.col("q")[2].cast("double").alias("p75_score"),
         )
     )
+
+
+def repeat_applications(typed: DataFrame, within_seconds: int = 30 * 86_400) -> DataFrame:
+    """Lines whose customer applied before, strictly earlier, at most ``within_seconds`` ago.
+
+    The previous time of a line is the greatest earlier ``event_ts`` of the
+    same customer.  It is found without gathering any customer's lines in
+    one task: lines are first reduced to distinct (customer, time) pairs;
+    the previous time inside the same UTC day comes from a window over one
+    (customer, day); for the first time of a day it is the latest time of
+    the customer's previous active day, from a window over one row per
+    (customer, day).  The pairs are then joined back to the lines.
+    """
+    timed = typed.where(F.col("customer_id").isNotNull() & F.col("event_ts").isNotNull())
+    day = F.to_date("event_ts")
+    times = timed.groupBy("customer_id", "event_ts").agg(F.count(F.lit(1)).alias("n")).withColumn("day", day)
+    in_day = Window.partitionBy("customer_id", "day").orderBy("event_ts")
+    days = times.groupBy("customer_id", "day").agg(F.max("event_ts").alias("day_last_ts"))
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    previous_day = days.select(
+        "customer_id", "day", F.lag("day_last_ts").over(by_day).alias("previous_day_last_ts")
+    )
+    with_previous = (
+        times.select("customer_id", "event_ts", "day", F.lag("event_ts").over(in_day).alias("previous_in_day"))
+        .join(previous_day, ["customer_id", "day"])
+        .select(
+            "customer_id",
+            "event_ts",
+            F.coalesce("previous_in_day", "previous_day_last_ts").alias("previous_event_ts"),
+        )
+        .where(F.col("previous_event_ts").isNotNull())
+    )
+    gap = (F.unix_micros("event_ts") - F.unix_micros("previous_event_ts")) / 1_000_000
+    return (
+        timed.select("customer_id", "application_id", "event_ts")
+        .join(with_previous, ["customer_id", "event_ts"])
+        .select(
+            "customer_id",
+            "application_id",
+            "event_ts",
+            "previous_event_ts",
+            gap.try_cast("bigint").alias("gap_sec"),
+        )
+        .where(F.col("gap_sec") <= within_seconds)
+    )

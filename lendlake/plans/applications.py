@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import applications as ops
 from lendlake.operators import quality
-from lendlake.plans.inputs import raw_applications
+from lendlake.operators.sampling import stratified_sample
+from lendlake.plans.inputs import APPLICATIONS, raw_applications, raw_with_position
 
 
 def typed(spark: SparkSession, root: str) -> DataFrame:
@@ -112,3 +113,14 @@ def processing_time_median_by_channel(spark: SparkSession, root: str) -> DataFra
 
 def credit_score_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
     return ops.credit_score_quantiles_by_product(typed(spark, root))
+
+
+def repeat_applicants_30d(spark: SparkSession, root: str) -> DataFrame:
+    return ops.repeat_applications(typed(spark, root))
+
+
+def applications_stratified_sample(spark: SparkSession, root: str, rates: dict | None = None,
+                                   default_rate: float = 0.01, seed: int = 20260501) -> DataFrame:
+    """Raw application lines sampled per region, reproducibly (rate 0.01 per region by default)."""
+    lines, identity = raw_with_position(spark, root, APPLICATIONS)
+    return stratified_sample(lines, "region_code", rates, default_rate, seed, identity)

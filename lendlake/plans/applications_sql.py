@@ -348,3 +348,14 @@ SELECT application_id, event_time, customer_id, region_code, product_type, reque
   event_ts, is_approved, is_manual_review, is_rejected
 FROM typed
 """
+
+REPEAT_APPLICANTS_30D_SQL = f"""
+WITH {TYPED_APPLICATIONS},
+t AS (SELECT * FROM typed WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL),
+d AS (SELECT DISTINCT customer_id, event_ts FROM t),
+p AS (SELECT customer_id, event_ts, lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts) AS prev FROM d)
+SELECT t.customer_id, t.application_id, t.event_ts, p.prev AS previous_event_ts,
+  CAST(epoch(t.event_ts) - epoch(p.prev) AS BIGINT) AS gap_sec
+FROM t JOIN p ON t.customer_id = p.customer_id AND t.event_ts = p.event_ts
+WHERE p.prev IS NOT NULL AND epoch(t.event_ts) - epoch(p.prev) <= 2592000
+"""

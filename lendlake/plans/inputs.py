@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.schemas import APPLICATION_COLUMNS, CALL_COLUMNS
 from lendlake.sources.tables import read_raw_csv, read_parquet
@@ -34,6 +35,16 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def raw_with_position(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, list[str]]:
+    """A raw text table plus columns naming each line's place (file name, row index) when stored as Parquet."""
+    base = f"{root.rstrip('/')}/{name}"
+    if os.path.exists(f"{base}.csv"):
+        return load(spark, root, name), []
+    df = read_parquet(spark, f"{base}.parquet")
+    position = [F.col("_metadata.file_name").alias("_line_file"), F.col("_metadata.row_index").alias("_line_row")]
+    return df.select(*RAW_TEXT_COLUMNS[name], *position), ["_line_file", "_line_row"]
+
+
 def raw_applications(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, APPLICATIONS)
 

@@ -40,6 +40,7 @@ CASES = {
         sql.PROCESSING_TIME_MEDIAN_BY_CHANNEL_SQL,
     ),
     "applications_schema_inference": (apps.applications_schema_inference, sql.APPLICATIONS_SCHEMA_INFERENCE_SQL),
+    "repeat_applicants_30d": (apps.repeat_applicants_30d, sql.REPEAT_APPLICANTS_30D_SQL),
 }
 
 
