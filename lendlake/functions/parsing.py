@@ -4,6 +4,11 @@ Raw files arrive as text.  These helpers turn one text column into a typed
 value and yield NULL, never an error, when the text does not fit, so a bad
 line can never fail a job.  Each is a pure built-in expression and stays
 inside whole-stage code generation.
+
+Text is checked against a pattern before any cast, and range checks are
+made on the typed value, so a cast only ever sees text it can convert: a
+cast that fails costs an exception per value, which dominates the run time
+of a column full of words.
 """
 
 from __future__ import annotations
@@ -39,17 +44,40 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+INT_MIN = -2147483648
+INT_MAX = 2147483647
+LONG_DIGITS = 19
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Double value of text holding a finite decimal number, ignoring surrounding spaces."""
     text = F.trim(_col(c))
-    value = text.try_cast("double")
-    finite = value.isNotNull() & (F.abs(value) != F.lit(float("inf")))
-    return F.when(text.rlike(DECIMAL_PATTERN) & finite, value)
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def truncate_to_int(value: Column) -> Column:
+    """Integer part (toward zero) of a double; NULL outside the int range."""
+    return F.when((value > F.lit(INT_MIN - 1.0)) & (value < F.lit(INT_MAX + 1.0)), value.cast("int"))
 
 
 def parse_truncated_int(c: str | Column) -> Column:
     """Integer part (toward zero) of a decimal number; NULL outside the int range."""
-    return parse_decimal(c).try_cast("int")
+    return truncate_to_int(parse_decimal(c))
+
+
+def _digits(text: Column) -> Column:
+    """The digits of a whole number without sign and leading zeros (``0`` for zero)."""
+    return F.regexp_replace(F.regexp_replace(text, "^[+-]", ""), "^0+(?=[0-9])", "")
+
+
+def parse_whole_number(c: str | Column) -> Column:
+    """bigint of text that is an optionally signed whole number within the 64-bit range; else NULL."""
+    text = _col(c)
+    digits = _digits(text)
+    fits = text.rlike(INTEGER_PATTERN) & (F.length(digits) <= LONG_DIGITS)
+    value = F.when(fits, text.cast("decimal(20,0)"))
+    return F.when(value.between(F.lit(-(2**63)), F.lit(2**63 - 1)), value.cast("bigint"))
 
 
 def parse_flag(c: str | Column) -> Column:
@@ -82,11 +110,8 @@ def parse_iso_timestamp(c: str | Column) -> Column:
 def parse_uint32(c: str | Column) -> Column:
     """Unsigned 32-bit value of a whole decimal number as bigint; NULL when it does not fit."""
     text = _col(c)
-    value = text.try_cast("decimal(38,0)")
-    return F.when(
-        text.rlike(UNSIGNED_PATTERN) & (F.length(text) <= 38) & (value <= F.lit(UINT32_MAX)),
-        value.cast("bigint"),
-    )
+    value = F.when(text.rlike(UNSIGNED_PATTERN) & (F.length(_digits(text)) <= 10), _digits(text).cast("bigint"))
+    return F.when(value <= F.lit(UINT32_MAX), value)
 
 
 def is_blank(c: str | Column) -> Column:

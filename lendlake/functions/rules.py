@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlake.functions.parsing import parse_whole_number
+
 # Credit-score thresholds of the risk bands: low from 720, medium from 580,
 # high below that.
 LOW_RISK_MIN_SCORE = 720
@@ -74,4 +76,4 @@ def person_number(customer_id: str | Column, prefix: str) -> Column:
     """Number of a person from an id of the exact form ``<prefix><digits>``; NULL otherwise."""
     c = _col(customer_id)
     pattern = "^" + prefix + "([0-9]+)$"
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1).try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(c.rlike(pattern), parse_whole_number(F.regexp_extract(c, pattern, 1)))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.parsing import (
     DECIMAL_PATTERN,
-    INTEGER_PATTERN,
+    INT_MAX,
+    INT_MIN,
     ISO_TIMESTAMP_PATTERN,
     PLAIN_TIMESTAMP_PATTERN,
     is_blank,
     parse_iso_timestamp,
     parse_plain_timestamp,
+    parse_whole_number,
 )
 from lendlake.functions.rules import score_out_of_range
 
@@ -127,46 +129,64 @@ def column_profile(raw: DataFrame) -> DataFrame:
 INFERENCE_ORDER = ["int", "bigint", "double", "boolean", "timestamp"]
 
 
-def _fits(value: Column, kind: str) -> Column:
-    if kind == "int":
-        return value.rlike(INTEGER_PATTERN) & value.try_cast("int").isNotNull()
-    if kind == "bigint":
-        return value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull()
-    if kind == "double":
-        d = value.try_cast("double")
-        return value.rlike(DECIMAL_PATTERN) & d.isNotNull() & (F.abs(d) != F.lit(float("inf")))
-    if kind == "boolean":
-        return F.lower(value).isin("true", "false")
-    if kind == "timestamp":
-        return (value.rlike(PLAIN_TIMESTAMP_PATTERN) & parse_plain_timestamp(value).isNotNull()) | (
-            value.rlike(ISO_TIMESTAMP_PATTERN) & parse_iso_timestamp(value).isNotNull()
+def _value_class(value: Column) -> Column:
+    """Narrowest candidate type a single non-empty value satisfies, as a bit.
+
+    int values also satisfy bigint and double, and bigint values double, so
+    the narrowest class says everything about a value; booleans and
+    timestamps are never numbers.  The CASE stops at the first match, so
+    most values pay for one or two pattern checks.
+    """
+    whole = parse_whole_number(value)
+    return (
+        F.when(whole.between(F.lit(INT_MIN), F.lit(INT_MAX)), F.lit(1))
+        .when(whole.isNotNull(), F.lit(2))
+        .when(value.rlike(DECIMAL_PATTERN) & (F.abs(value.cast("double")) < F.lit(float("inf"))), F.lit(4))
+        .when(F.lower(value).isin("true", "false"), F.lit(8))
+        .when(
+            (value.rlike(PLAIN_TIMESTAMP_PATTERN) & parse_plain_timestamp(value).isNotNull())
+            | (value.rlike(ISO_TIMESTAMP_PATTERN) & parse_iso_timestamp(value).isNotNull()),
+            F.lit(16),
         )
-    raise ValueError(kind)
+        .otherwise(F.lit(32))
+    )
+
+
+def _type_of_classes(classes: Column) -> Column:
+    """Inferred type from the OR of the value classes seen in a column (0 = no values)."""
+    return (
+        F.when(classes == 0, F.lit("string"))
+        .when(classes == 1, F.lit("int"))
+        .when(classes.bitwiseAND(F.lit(~3)) == 0, F.lit("bigint"))
+        .when(classes.bitwiseAND(F.lit(~7)) == 0, F.lit("double"))
+        .when(classes == 8, F.lit("boolean"))
+        .when(classes == 16, F.lit("timestamp"))
+        .otherwise(F.lit("string"))
+    )
 
 
 def infer_schema(raw: DataFrame) -> DataFrame:
     """Infer a type per text column, as a header-CSV read with inference would.
 
-    One aggregation pass: for each column and candidate type a ``bool_and``
-    over the non-empty values; the first candidate every value satisfies
-    wins, else ``string``.
+    One aggregation pass with no shuffle of rows: each non-empty value is
+    classified once and the classes seen per column are OR-ed together; the
+    first candidate type every value satisfies follows from that set.
     """
     columns = raw.columns
-    checks = []
+    seen = []
     for c in columns:
         value = F.col(c)
         present = value.isNotNull() & (value != F.lit(""))
-        checks.append(F.count_if(present).alias(f"{c}__n"))
-        for kind in INFERENCE_ORDER:
-            checks.append(F.coalesce(F.bool_and(F.when(present, _fits(value, kind))), F.lit(True)).alias(f"{c}__{kind}"))
-    flags = raw.agg(*checks)
-    rows = []
-    for i, c in enumerate(columns, start=1):
-        chosen = F.lit("string")
-        for kind in reversed(INFERENCE_ORDER):
-            chosen = F.when(F.col(f"`{c}__{kind}`"), F.lit(kind)).otherwise(chosen)
-        chosen = F.when(F.col(f"`{c}__n`") == 0, F.lit("string")).otherwise(chosen)
-        rows.append(F.struct(F.lit(i).alias("column_position"), F.lit(c).alias("column_name"), chosen.alias("inferred_type")))
+        seen.append(F.coalesce(F.bit_or(F.when(present, _value_class(value))), F.lit(0)).alias(c))
+    flags = raw.agg(*seen)
+    rows = [
+        F.struct(
+            F.lit(i).alias("column_position"),
+            F.lit(c).alias("column_name"),
+            _type_of_classes(F.col(f"`{c}`")).alias("inferred_type"),
+        )
+        for i, c in enumerate(columns, start=1)
+    ]
     return flags.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
