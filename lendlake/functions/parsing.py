@@ -46,38 +46,42 @@ def _col(c: str | Column) -> Column:
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
-LONG_DIGITS = 19
+LONG_MIN = -(2**63)
+LONG_MAX = 2**63 - 1
+
+# Whole numbers with at most 10 and 19 significant digits (leading zeros
+# allowed): every int, and every bigint, fits these; range checks follow.
+WHOLE_10_PATTERN = r"^[+-]?0*[0-9]{1,10}$"
+WHOLE_19_PATTERN = r"^[+-]?0*[0-9]{1,19}$"
+UNSIGNED_10_PATTERN = r"^0*[0-9]{1,10}$"
+
+# Each helper evaluates its pattern once per value; only cheap casts of the
+# already matched text are repeated.
 
 
 def parse_decimal(c: str | Column) -> Column:
     """Double value of text holding a finite decimal number, ignoring surrounding spaces."""
     text = F.trim(_col(c))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-
-def truncate_to_int(value: Column) -> Column:
-    """Integer part (toward zero) of a double; NULL outside the int range."""
-    return F.when((value > F.lit(INT_MIN - 1.0)) & (value < F.lit(INT_MAX + 1.0)), value.cast("int"))
+    number = text.cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN), F.when(F.abs(number) < F.lit(float("inf")), number))
 
 
 def parse_truncated_int(c: str | Column) -> Column:
     """Integer part (toward zero) of a decimal number; NULL outside the int range."""
-    return truncate_to_int(parse_decimal(c))
-
-
-def _digits(text: Column) -> Column:
-    """The digits of a whole number without sign and leading zeros (``0`` for zero)."""
-    return F.regexp_replace(F.regexp_replace(text, "^[+-]", ""), "^0+(?=[0-9])", "")
+    text = F.trim(_col(c))
+    number = text.cast("double")
+    in_range = (number > F.lit(INT_MIN - 1.0)) & (number < F.lit(INT_MAX + 1.0))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.when(in_range, number.cast("int")))
 
 
 def parse_whole_number(c: str | Column) -> Column:
     """bigint of text that is an optionally signed whole number within the 64-bit range; else NULL."""
     text = _col(c)
-    digits = _digits(text)
-    fits = text.rlike(INTEGER_PATTERN) & (F.length(digits) <= LONG_DIGITS)
-    value = F.when(fits, text.cast("decimal(20,0)"))
-    return F.when(value.between(F.lit(-(2**63)), F.lit(2**63 - 1)), value.cast("bigint"))
+    number = text.cast("decimal(20,0)")
+    return F.when(
+        text.rlike(WHOLE_19_PATTERN),
+        F.when(number.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), number.cast("bigint")),
+    )
 
 
 def parse_flag(c: str | Column) -> Column:
@@ -110,8 +114,8 @@ def parse_iso_timestamp(c: str | Column) -> Column:
 def parse_uint32(c: str | Column) -> Column:
     """Unsigned 32-bit value of a whole decimal number as bigint; NULL when it does not fit."""
     text = _col(c)
-    value = F.when(text.rlike(UNSIGNED_PATTERN) & (F.length(_digits(text)) <= 10), _digits(text).cast("bigint"))
-    return F.when(value <= F.lit(UINT32_MAX), value)
+    number = text.cast("bigint")
+    return F.when(text.rlike(UNSIGNED_10_PATTERN), F.when(number <= F.lit(UINT32_MAX), number))
 
 
 def is_blank(c: str | Column) -> Column:

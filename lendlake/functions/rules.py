@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake.functions.parsing import parse_whole_number
-
 # Credit-score thresholds of the risk bands: low from 720, medium from 580,
 # high below that.
 LOW_RISK_MIN_SCORE = 720
@@ -75,5 +73,9 @@ def round2(value: str | Column) -> Column:
 def person_number(customer_id: str | Column, prefix: str) -> Column:
     """Number of a person from an id of the exact form ``<prefix><digits>``; NULL otherwise."""
     c = _col(customer_id)
-    pattern = "^" + prefix + "([0-9]+)$"
-    return F.when(c.rlike(pattern), parse_whole_number(F.regexp_extract(c, pattern, 1)))
+    digits = c.substr(len(prefix) + 1, 1 << 30)
+    number = digits.cast("decimal(20,0)")
+    return F.when(
+        c.rlike("^" + prefix + "0*[0-9]{1,19}$"),
+        F.when(number.between(F.lit(-(2**63)), F.lit(2**63 - 1)), number.cast("bigint")),
+    )

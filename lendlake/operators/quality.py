@@ -14,12 +14,14 @@ from lendlake.functions.parsing import (
     DECIMAL_PATTERN,
     INT_MAX,
     INT_MIN,
+    LONG_MAX,
+    LONG_MIN,
+    WHOLE_19_PATTERN,
     ISO_TIMESTAMP_PATTERN,
     PLAIN_TIMESTAMP_PATTERN,
     is_blank,
     parse_iso_timestamp,
     parse_plain_timestamp,
-    parse_whole_number,
 )
 from lendlake.functions.rules import score_out_of_range
 
@@ -134,20 +136,22 @@ def _value_class(value: Column) -> Column:
 
     int values also satisfy bigint and double, and bigint values double, so
     the narrowest class says everything about a value; booleans and
-    timestamps are never numbers.  The CASE stops at the first match, so
-    most values pay for one or two pattern checks.
+    timestamps are never numbers.  The CASE stops at the first match, and
+    each pattern is tested once.
     """
-    whole = parse_whole_number(value)
-    return (
+    whole = value.cast("decimal(20,0)")
+    number = value.cast("double")
+    whole_class = (
         F.when(whole.between(F.lit(INT_MIN), F.lit(INT_MAX)), F.lit(1))
-        .when(whole.isNotNull(), F.lit(2))
-        .when(value.rlike(DECIMAL_PATTERN) & (F.abs(value.cast("double")) < F.lit(float("inf"))), F.lit(4))
+        .when(whole.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), F.lit(2))
+        .otherwise(F.lit(4))
+    )
+    return (
+        F.when(value.rlike(WHOLE_19_PATTERN), whole_class)
+        .when(value.rlike(DECIMAL_PATTERN), F.when(F.abs(number) < F.lit(float("inf")), F.lit(4)).otherwise(F.lit(32)))
         .when(F.lower(value).isin("true", "false"), F.lit(8))
-        .when(
-            (value.rlike(PLAIN_TIMESTAMP_PATTERN) & parse_plain_timestamp(value).isNotNull())
-            | (value.rlike(ISO_TIMESTAMP_PATTERN) & parse_iso_timestamp(value).isNotNull()),
-            F.lit(16),
-        )
+        .when(value.rlike(PLAIN_TIMESTAMP_PATTERN), F.when(parse_plain_timestamp(value).isNotNull(), F.lit(16)).otherwise(F.lit(32)))
+        .when(value.rlike(ISO_TIMESTAMP_PATTERN), F.when(parse_iso_timestamp(value).isNotNull(), F.lit(16)).otherwise(F.lit(32)))
         .otherwise(F.lit(32))
     )
 
