@@ -54,8 +54,15 @@ def decode_values(records: DataFrame) -> DataFrame:
 
 
 def parse_messages(records: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
-    """Decoded records with the message parsed into ``msg`` (fields NULL when not an object)."""
-    return decode_values(records).withColumn("msg", F.from_json("json_value", schema))
+    """Decoded records with the message parsed into ``msg`` (fields NULL when not an object).
+
+    The parsed struct is produced by a one-element ``explode``: the optimizer
+    prunes and copies a ``from_json`` into every expression that reads one
+    of its fields, which would parse a message once per field used; behind a
+    generator it is one value that all later expressions share.
+    """
+    decoded = decode_values(records)
+    return decoded.select(*decoded.columns, F.explode(F.array(F.from_json("json_value", schema))).alias("msg"))
 
 
 def is_json_object(text: str | Column = "json_value") -> Column:
@@ -105,22 +112,27 @@ def document_status_summary(flat: DataFrame) -> DataFrame:
 
 
 def parse_quarantine(parsed: DataFrame) -> DataFrame:
-    """Records that give no flat row, with the reason and the raw value."""
+    """Records that give no flat row, with the reason and the raw value.
+
+    The documents are exploded as in the flat layer and only records
+    without any document row are kept; going through the same generator
+    keeps the parsed message one value, so each record is parsed once.
+    """
+    exploded = parsed.select(
+        "partition", "offset", "json_value", "msg", F.posexplode_outer("msg.documents").alias("document_pos", "document")
+    ).where(F.col("document_pos").isNull())
     docs = F.col("msg.documents")
     reason = (
-        F.when(~is_json_object("json_value") | F.col("json_value").isNull(), F.lit(NOT_JSON))
+        F.when(F.col("json_value").isNull() | ~is_json_object("json_value"), F.lit(NOT_JSON))
         .when(docs.isNull(), F.lit(NO_DOCUMENTS))
-        .when(F.size(docs) == 0, F.lit(EMPTY_DOCUMENTS))
+        .otherwise(F.lit(EMPTY_DOCUMENTS))
     )
-    return (
-        parsed.select(
-            "partition",
-            "offset",
-            reason.alias("reason"),
-            F.col("msg.application_id").alias("application_id"),
-            "json_value",
-        )
-        .where(F.col("reason").isNotNull())
+    return exploded.select(
+        "partition",
+        "offset",
+        reason.alias("reason"),
+        F.col("msg.application_id").alias("application_id"),
+        "json_value",
     )
 
 
