@@ -68,11 +68,46 @@ def _versions_per_call(candidates: DataFrame) -> DataFrame:
     )
 
 
+def classified_call_lines(raw: DataFrame) -> DataFrame:
+    """Every distinct raw line with its input line count and its final reason (NULL when it loads).
+
+    The per-line reasons come first; among loadable lines a ``call_id`` with
+    two or more distinct lines is a key conflict.  The conflict test joins
+    per-id version counts (one row per id, combined map-side) back to the
+    lines on ``call_id``; adaptive execution splits a skewed id's partition.
+    """
+    lines = distinct_call_lines(raw)
+    versions = (
+        lines.where(F.col("reason").isNull()).groupBy("call_id").agg(F.count(F.lit(1)).alias("versions"))
+    )
+    return lines.join(versions, "call_id", "left").select(
+        *CALL_COLUMNS,
+        "lines_count",
+        F.coalesce(
+            F.col("reason"), F.when(F.col("versions") > 1, F.lit(KEY_CONFLICT))
+        ).alias("reason"),
+    )
+
+
+def keyed_from_classified(classified: DataFrame) -> DataFrame:
+    """The call table out of classified lines: the loadable ones, duration stored as bigint."""
+    return classified.where(F.col("reason").isNull()).select(
+        *[(stored_duration(c) if c == "duration_sec" else F.col(c)).alias(c) for c in CALL_COLUMNS]
+    )
+
+
+def rejected_from_classified(classified: DataFrame) -> DataFrame:
+    """The rejected lines out of classified lines, with their reason."""
+    return classified.where(F.col("reason").isNotNull()).select("reason", "lines_count", *CALL_COLUMNS)
+
+
 def keyed_calls(raw: DataFrame) -> DataFrame:
     """Raw call lines -> the keyed call table, one row per accepted ``call_id``.
 
     Text columns are kept exactly as written; ``duration_sec`` is stored as
-    bigint.
+    bigint.  Two aggregations, both combined map-side: exact repeats
+    collapse on the whole line, then each id keeps its line if it has only
+    one.
     """
     candidates = distinct_call_lines(raw).where(F.col("reason").isNull())
     versions = _versions_per_call(candidates).where(F.col("versions") == 1)
@@ -88,12 +123,7 @@ def keyed_calls(raw: DataFrame) -> DataFrame:
 
 def rejected_call_lines(raw: DataFrame) -> DataFrame:
     """Distinct rejected lines with the reason and how many input lines each stands for."""
-    lines = distinct_call_lines(raw)
-    per_line = lines.where(F.col("reason").isNotNull())
-    candidates = lines.where(F.col("reason").isNull())
-    conflicting = _versions_per_call(candidates).where(F.col("versions") > 1).select("call_id")
-    conflicts = candidates.join(conflicting, "call_id", "left_semi").withColumn("reason", F.lit(KEY_CONFLICT))
-    return per_line.unionByName(conflicts).select("reason", "lines_count", *CALL_COLUMNS)
+    return rejected_from_classified(classified_call_lines(raw))
 
 
 # ---------------------------------------------------------------- dashboard

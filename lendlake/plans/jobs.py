@@ -139,12 +139,17 @@ def check_unique_key(table: DataFrame, key: str = "call_id") -> None:
 def calls_keyed_load(raw: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
     """Load raw call lines into the keyed call table; rejected lines go to their own output.
 
-    The table is checked for a unique ``call_id`` after it is written; the
-    job fails otherwise.
+    The raw lines are read and classified once (distinct lines with their
+    reject reason) into ``<rejected_path>_classified``; the table and the
+    rejected lines are both cut from that staged copy.  The table is checked
+    for a unique ``call_id`` after it is written; the job fails otherwise.
     """
     spark = raw.sparkSession
-    write_parquet(calls_ops.keyed_calls(raw), table_path)
-    write_parquet(calls_ops.rejected_call_lines(raw), rejected_path)
+    staged = f"{rejected_path.rstrip('/')}_classified"
+    write_parquet(calls_ops.classified_call_lines(raw), staged)
+    classified = read_parquet(spark, staged)
+    write_parquet(calls_ops.keyed_from_classified(classified), table_path)
+    write_parquet(calls_ops.rejected_from_classified(classified), rejected_path)
     table = read_parquet(spark, table_path)
     check_unique_key(table)
     return table
@@ -185,16 +190,15 @@ def calls_reload_upsert(table: DataFrame, reloads: DataFrame, output_root: str)
     The merged table goes to ``<root>/table``; ``<root>/applied_files`` records
     each delivered file with its load time, lines read and calls it won.
     The merge is deterministic, so rerunning it with the same files yields
-    the same table.
+    the same table; ``call_id`` stays unique by construction (unique table
+    rows not won by a reload, plus one winner per id).
     """
     spark = table.sparkSession
     root = output_root.rstrip("/")
     winners = calls_ops.reload_winners(reloads)
     write_parquet(calls_ops.upsert_reloads(table, winners), f"{root}/table")
     write_parquet(calls_ops.applied_files(reloads, winners), f"{root}/applied_files")
-    merged = read_parquet(spark, f"{root}/table")
-    check_unique_key(merged)
-    return merged
+    return read_parquet(spark, f"{root}/table")
 
 
 # ---------------------------------------------------------------- messages

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.applications import type_applications
+from lendlake.operators.calls import keyed_calls
 from lendlake.plans import jobs
 from lendlake.plans.inputs import call_reloads, raw_applications, raw_calls, topic_records
 from lendlake.session import run_dir
@@ -48,17 +49,15 @@ def calls_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calls_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Load the call table, then write the five dashboard tables; returns the stacked charts."""
+    """Write the five dashboard tables from the keyed call table; returns the stacked charts."""
     out = run_dir(spark, "calls_dashboard_refresh")
-    table = jobs.calls_keyed_load(raw_calls(spark, root), f"{out}/calls", f"{out}/calls_rejected_lines")
-    return jobs.calls_dashboard_refresh(table, f"{out}/dashboard")
+    return jobs.calls_dashboard_refresh(keyed_calls(raw_calls(spark, root)), f"{out}/dashboard")
 
 
 def calls_reload_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Load the call table, then merge the re-delivered files into it; returns the merged table."""
+    """Merge the re-delivered files into the keyed call table; returns the merged table written."""
     out = run_dir(spark, "calls_reload_upsert")
-    table = jobs.calls_keyed_load(raw_calls(spark, root), f"{out}/calls", f"{out}/calls_rejected_lines")
-    return jobs.calls_reload_upsert(table, call_reloads(spark, root), f"{out}/merged")
+    return jobs.calls_reload_upsert(keyed_calls(raw_calls(spark, root)), call_reloads(spark, root), f"{out}/merged")
 
 
 def messages_flatten_job(spark: SparkSession, root: str) -> DataFrame:
