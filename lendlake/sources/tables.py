@@ -8,18 +8,25 @@ from pyspark.sql import types as T
 from lendlake.schemas import text_schema
 
 
+# A NUL character: never part of a text value, so no text is read as NULL.
+NEVER_TEXT = "\u0000"
+
+
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a header CSV under a declared all-text schema.
 
     Declaring the schema skips the inference pass (one read of the file
     instead of two) and keeps every value as it was written, so typing is
-    done once, by the job, with rules that never fail a line.
+    done once, by the job, with rules that never fail a line.  An empty
+    field (``a,,b``) is read as NULL and a quoted empty one (``a,"",b``) as
+    empty text, so the two stay apart; no text value is taken for NULL.
     """
     return (
         spark.read.schema(text_schema(columns))
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", False)
+        .option("nullValue", NEVER_TEXT)
         .csv(path)
     )
 
@@ -60,9 +67,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# CSV writer settings: values are written as they are (the writer would
+# otherwise trim surrounding spaces), NULL as an empty field and empty text
+# as a quoted empty field.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace an output folder with header CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_csv_single(df: DataFrame, path: str) -> None:
@@ -70,4 +87,4 @@ def write_csv_single(df: DataFrame, path: str) -> None:
 
     Only for small reports: all rows pass through one task.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
