@@ -406,3 +406,12 @@ def reload_changes(keyed: DataFrame, winners: DataFrame) -> DataFrame:
         )
         .where(F.col("change_type").isNotNull())
     )
+
+
+def load_summary(classified: DataFrame) -> DataFrame:
+    """Outcome of a keyed load: input lines and distinct lines loaded or rejected per reason."""
+    outcome = F.coalesce(F.col("reason"), F.lit("loaded"))
+    return classified.groupBy(outcome.alias("outcome")).agg(
+        F.sum("lines_count").cast("bigint").alias("lines_count"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+    )

@@ -91,3 +91,14 @@ def calls_reload_upsert(spark: SparkSession, root: str) -> DataFrame:
 def calls_reload_changes(spark: SparkSession, root: str) -> DataFrame:
     winners = ops.reload_winners(call_reloads(spark, root))
     return ops.reload_changes(keyed(spark, root), winners)
+
+
+def calls_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How the keyed load treated the raw lines: loaded, or rejected per reason."""
+    return ops.load_summary(ops.classified_call_lines(raw_calls(spark, root)))
+
+
+def calls_reload_applied_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per re-delivered file: its load time, lines read and calls it won in the merge."""
+    reloads = call_reloads(spark, root)
+    return ops.applied_files(reloads, ops.reload_winners(reloads))

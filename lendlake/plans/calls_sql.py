@@ -210,3 +210,23 @@ CALLS_SNAPSHOT_EXPORT_SQL = CALLS_KEYED_LOAD_SQL
 CALLS_STREAM_STATUS_COUNTS_SQL = """
 SELECT region_code, call_status, CAST(count(*) AS BIGINT) AS lines_count FROM call_records GROUP BY 1, 2
 """
+
+CALLS_LOAD_SUMMARY_SQL = f"""WITH {KEYED_CALLS},
+classified AS (
+  SELECT lines_count, reason FROM call_lines WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT lines_count, CASE WHEN call_id IN (SELECT call_id FROM call_versions WHERE versions > 1)
+    THEN 'key_conflict' END FROM call_candidates
+)
+SELECT coalesce(reason, 'loaded') AS outcome, CAST(sum(lines_count) AS BIGINT) AS lines_count,
+  CAST(count(*) AS BIGINT) AS distinct_lines
+FROM classified GROUP BY 1
+"""
+
+CALLS_RELOAD_APPLIED_FILES_SQL = f"""WITH {_RELOAD_WINNERS},
+r AS (SELECT file_name, max(loaded_at) AS loaded_at, CAST(count(*) AS BIGINT) AS lines_read
+      FROM call_reloads GROUP BY file_name),
+w AS (SELECT file_name, CAST(count(*) AS BIGINT) AS calls_applied FROM reload_winners GROUP BY file_name)
+SELECT r.file_name, r.loaded_at, r.lines_read, CAST(coalesce(w.calls_applied, 0) AS BIGINT) AS calls_applied
+FROM r LEFT JOIN w USING (file_name)
+"""

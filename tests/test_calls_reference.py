@@ -32,6 +32,8 @@ CASES = {
     "follow_up_worklist": (calls.follow_up_worklist, sql.FOLLOW_UP_WORKLIST_SQL),
     "calls_reload_upsert": (calls.calls_reload_upsert, sql.CALLS_RELOAD_UPSERT_SQL),
     "calls_reload_changes": (calls.calls_reload_changes, sql.CALLS_RELOAD_CHANGES_SQL),
+    "calls_load_summary": (calls.calls_load_summary, sql.CALLS_LOAD_SUMMARY_SQL),
+    "calls_reload_applied_files": (calls.calls_reload_applied_files, sql.CALLS_RELOAD_APPLIED_FILES_SQL),
 }
 
 
