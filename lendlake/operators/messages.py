@@ -87,6 +87,45 @@ def flatten_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFr
     return exploded.select(*keep, *[F.col(path).alias(name) for name, path in FLAT_MESSAGE_FIELDS.items()])
 
 
+def exploded_records(parsed: DataFrame) -> DataFrame:
+    """Flat rows and the records that give none, from one pass over parsed records.
+
+    ``is_flat`` tells the two apart.  Flat rows carry the record's partition
+    and offset and the 11 flat columns; the other rows carry the reason and
+    the raw value, which only they keep, so the pass stores no raw text for
+    records that flatten.
+    """
+    exploded = parsed.select(
+        "partition", "offset", "json_value", "msg", F.posexplode_outer("msg.documents").alias("document_pos", "document")
+    )
+    is_flat = F.col("document_pos").isNotNull()
+    docs = F.col("msg.documents")
+    reason = (
+        F.when(is_flat, F.lit(None).cast("string"))
+        .when(F.col("json_value").isNull() | ~is_json_object("json_value"), F.lit(NOT_JSON))
+        .when(docs.isNull(), F.lit(NO_DOCUMENTS))
+        .otherwise(F.lit(EMPTY_DOCUMENTS))
+    )
+    return exploded.select(
+        is_flat.alias("is_flat"),
+        "partition",
+        "offset",
+        *[F.col(path).alias(name) for name, path in FLAT_MESSAGE_FIELDS.items()],
+        reason.alias("reason"),
+        F.when(~is_flat, F.col("json_value")).alias("json_value"),
+    )
+
+
+def flat_from_exploded(exploded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The flat layer out of :func:`exploded_records`."""
+    return exploded.where(F.col("is_flat")).select(*(keep or []), *FLAT_MESSAGE_FIELDS)
+
+
+def quarantine_from_exploded(exploded: DataFrame) -> DataFrame:
+    """The quarantined records out of :func:`exploded_records`."""
+    return exploded.where(~F.col("is_flat")).select("partition", "offset", "reason", "application_id", "json_value")
+
+
 def flat_layer(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records -> the flat message layer."""
     return flatten_messages(parse_messages(records), keep)

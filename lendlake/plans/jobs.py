@@ -205,11 +205,18 @@ def calls_reload_upsert(table: DataFrame, reloads: DataFrame, output_root: str)
 
 
 def messages_flatten_job(records: DataFrame, output_root: str) -> DataFrame:
-    """Topic records -> the flat layer (``kafka_flat``) and the records it drops (``kafka_quarantine``)."""
+    """Topic records -> the flat layer (``kafka_flat``) and the records it drops (``kafka_quarantine``).
+
+    The topic is read and each message parsed once: one pass writes the
+    exploded rows (flat rows, plus the raw value of records without any
+    document) to ``kafka_exploded``, and both outputs are cut from it.
+    """
     spark = records.sparkSession
     root = output_root.rstrip("/")
-    write_parquet(msg_ops.flat_layer(records), f"{root}/kafka_flat")
-    write_parquet(msg_ops.parse_quarantine(msg_ops.parse_messages(records)), f"{root}/kafka_quarantine")
+    write_parquet(msg_ops.exploded_records(msg_ops.parse_messages(records)), f"{root}/kafka_exploded")
+    exploded = read_parquet(spark, f"{root}/kafka_exploded")
+    write_parquet(msg_ops.flat_from_exploded(exploded), f"{root}/kafka_flat")
+    write_parquet(msg_ops.quarantine_from_exploded(exploded), f"{root}/kafka_quarantine")
     return read_parquet(spark, f"{root}/kafka_flat")
 
 

@@ -94,7 +94,7 @@ def test_flatten_job_writes_flat_and_quarantine(spark, sf0001, scratch_dir):
     flat = jobs.messages_flatten_job(records, scratch_dir)
     assert rows(flat) == rows(msg_ops.flat_layer(records))
     quarantine = spark.read.parquet(f"{scratch_dir}/kafka_quarantine")
-    assert "json_value" in quarantine.columns
+    assert rows(quarantine) == rows(msg_ops.parse_quarantine(msg_ops.parse_messages(records)))
     marts = jobs.message_analytics_job(f"{scratch_dir}/kafka_flat", f"{scratch_dir}/analytics")
     assert marts["kafka_quality_report"].count() == 5
     assert len(glob.glob(f"{scratch_dir}/analytics/kafka_quality_report/part-*.csv")) == 1
