@@ -77,6 +77,14 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("flat")
     s.add_argument("output_root")
 
+    s = sub.add_parser("calls-all", help="keyed load, snapshot and dashboard tables in one run")
+    s.add_argument("input")
+    s.add_argument("output_root")
+
+    s = sub.add_parser("messages-all", help="flat layer, quarantine, message mart and quality report in one run")
+    _add_topic_args(s)
+    s.add_argument("output_root")
+
     s = sub.add_parser("messages-publish", help="typed applications -> JSON messages appended to the topic")
     s.add_argument("input")
     _add_topic_args(s)
@@ -101,6 +109,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.messages_flatten_job(_topic_records(spark, args), args.output_root)
     elif args.job == "messages-analytics":
         jobs.message_analytics_job(args.flat, args.output_root)
+    elif args.job == "calls-all":
+        jobs.calls_load_snapshot_dashboard(read_table(spark, args.input, CALL_COLUMNS), args.output_root)
+    elif args.job == "messages-all":
+        jobs.messages_consume(_topic_records(spark, args), args.output_root)
     elif args.job == "messages-publish":
         from lendlake.operators.applications import type_applications
 

@@ -279,3 +279,24 @@ def publish_messages(typed: DataFrame, sink) -> DataFrame:
     records = msg_ops.encode_messages(typed)
     sink(records.select("value"))
     return records
+
+
+def calls_load_snapshot_dashboard(raw: DataFrame, output_root: str) -> dict[str, DataFrame]:
+    """The whole call-records flow: keyed load, one-off snapshot and the five dashboard tables.
+
+    Writes ``calls`` (the keyed table), ``calls_rejected_lines``,
+    ``snapshot`` and ``dashboard`` under ``output_root``; the snapshot and
+    the charts read the written table.
+    """
+    root = output_root.rstrip("/")
+    table = calls_keyed_load(raw, f"{root}/calls", f"{root}/calls_rejected_lines")
+    snapshot = calls_snapshot_export(table, f"{root}/snapshot")
+    dashboard = calls_dashboard_refresh(table, f"{root}/dashboard")
+    return {"calls": table, "snapshot": snapshot, "dashboard": dashboard}
+
+
+def messages_consume(records: DataFrame, output_root: str) -> dict[str, DataFrame]:
+    """The whole consumer flow: flat layer and quarantine, then the message mart and quality report."""
+    root = output_root.rstrip("/")
+    flat = messages_flatten_job(records, root)
+    return {"kafka_flat": flat, **message_analytics_job(f"{root}/kafka_flat", root)}

@@ -147,3 +147,13 @@ def test_offset_range_reads_are_disjoint_and_complete(spark, sf0001, scratch_dir
 
 def positions(df):
     return {(r.partition, r.offset) for r in df.select("partition", "offset").collect()}
+
+
+def test_whole_call_and_message_flows(spark, sf0001, scratch_dir):
+    calls_out = jobs.calls_load_snapshot_dashboard(raw_calls(spark, sf0001), f"{scratch_dir}/calls_flow")
+    assert calls_out["snapshot"].count() == calls_out["calls"].count()
+    assert calls_out["dashboard"].where("chart = 'total'").collect()[0]["calls_count"] == calls_out["calls"].count()
+    msgs_out = jobs.messages_consume(topic_records(spark, sf0001), f"{scratch_dir}/msg_flow")
+    flat_rows = msgs_out["kafka_flat"].count()
+    report = {r.metric_name: r.metric_value for r in msgs_out["kafka_quality_report"].collect()}
+    assert report["flat_rows_count"] == str(flat_rows)
