@@ -172,26 +172,28 @@ def _type_of_classes(classes: Column) -> Column:
 def infer_schema(raw: DataFrame) -> DataFrame:
     """Infer a type per text column, as a header-CSV read with inference would.
 
-    One aggregation pass with no shuffle of rows: each non-empty value is
-    classified once and the classes seen per column are OR-ed together; the
-    first candidate type every value satisfies follows from that set.
+    Columns are unpivoted to (column, value) pairs, each non-empty value is
+    classified once by one small expression, and the classes seen are OR-ed
+    per column in an aggregation combined map-side (one row per column and
+    task reaches the shuffle).  The first candidate type every value
+    satisfies follows from that set.
     """
     columns = raw.columns
-    seen = []
-    for c in columns:
-        value = F.col(c)
-        present = value.isNotNull() & (value != F.lit(""))
-        seen.append(F.coalesce(F.bit_or(F.when(present, _value_class(value))), F.lit(0)).alias(c))
-    flags = raw.agg(*seen)
-    rows = [
-        F.struct(
-            F.lit(i).alias("column_position"),
-            F.lit(c).alias("column_name"),
-            _type_of_classes(F.col(f"`{c}`")).alias("inferred_type"),
-        )
-        for i, c in enumerate(columns, start=1)
-    ]
-    return flags.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    pairs = raw.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("column_position"), F.col(c).alias("value")) for i, c in enumerate(columns, 1)])
+        ).alias("p")
+    ).select("p.column_position", "p.value")
+    present = pairs.where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
+    seen = present.groupBy("column_position").agg(F.bit_or(_value_class(F.col("value"))).alias("classes"))
+    names = raw.sparkSession.createDataFrame(
+        [(i, c) for i, c in enumerate(columns, 1)], "column_position int, column_name string"
+    )
+    return names.join(seen, "column_position", "left").select(
+        "column_position",
+        "column_name",
+        _type_of_classes(F.coalesce(F.col("classes"), F.lit(0))).alias("inferred_type"),
+    )
 
 
 # Raw columns checked for cast failures, each with its typed counterpart.

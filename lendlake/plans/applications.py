@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.operators import applications as ops
 from lendlake.operators import quality
 from lendlake.operators.sampling import stratified_sample
+from lendlake.sources.tables import spread_small_input
 from lendlake.plans.inputs import APPLICATIONS, raw_applications, raw_with_position
 
 
@@ -44,7 +45,7 @@ def duplicate_application_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applications_column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.column_profile(raw_applications(spark, root))
+    return quality.column_profile(spread_small_input(raw_applications(spark, root)))
 
 
 def applications_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +69,7 @@ def region_product_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applications_schema_inference(spark: SparkSession, root: str) -> DataFrame:
-    return quality.infer_schema(raw_applications(spark, root))
+    return quality.infer_schema(spread_small_input(raw_applications(spark, root)))
 
 
 def _raw_and_typed(spark: SparkSession, root: str) -> DataFrame:
