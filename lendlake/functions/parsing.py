@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole decimal number without sign.
 UNSIGNED_PATTERN = r"^[0-9]+$"
-# An optionally signed whole number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Timestamp layouts checked character by character before parsing, so the
 # parser never sees trailing text, single-digit fields or other layouts.
 PLAIN_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -123,11 +121,6 @@ def is_blank(c: str | Column) -> Column:
     return F.trim(_col(c)) == F.lit("")
 
 
-def is_whitespace_only(c: str | Column) -> Column:
-    """True for text that is empty or only white-space characters."""
-    return _col(c).rlike(r"^\s*$")
-
-
 def whole_seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in whole seconds, fractions dropped toward zero."""
     micros = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -127,8 +127,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-# Candidate types of schema inference, in the order they are tried.
-INFERENCE_ORDER = ["int", "bigint", "double", "boolean", "timestamp"]
+# Candidate types of schema inference are tried in this order: int, bigint,
+# double, boolean, timestamp; a column fitting none is string.
 
 
 def _value_class(value: Column) -> Column:
