@@ -351,38 +351,66 @@ def region_cumulative_requested(typed: DataFrame) -> DataFrame:
 
 
 def median_processing_time_by_channel(typed: DataFrame) -> DataFrame:
-    """Exact median processing time per channel.
-
-    Values are first counted per (channel, value), which combines map-side;
-    the median is then read from cumulative counts over the distinct values
-    of a channel, so no group's lines are ever gathered in one place.
+    """Exact median processing time per channel (mean of the two middle values for an even count).
+
+    The 32-bit values are searched in two levels so that no window ever
+    holds more than 65,536 rows, however many lines or distinct values a
+    channel has:
+
+    1. values are counted per (channel, value), combined map-side;
+    2. the counts are summed per (channel, high 16 bits); a window over
+       those buckets finds the bucket holding each middle position and the
+       count before it;
+    3. only the values of those buckets (at most two per channel) are
+       ranked, by a window per (channel, position).
     """
     counts = (
         typed.where(F.col("processing_time_sec").isNotNull())
         .groupBy("channel", F.col("processing_time_sec").alias("v"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("high", F.shiftright("v", 16))
     )
-    by_value = Window.partitionBy("channel").orderBy("v")
-    whole = Window.partitionBy("channel")
-    ranked = counts.select(
+    buckets = counts.groupBy("channel", "high").agg(F.sum("n").alias("bucket_n"))
+    by_bucket = Window.partitionBy("channel").orderBy("high")
+    buckets = buckets.select(
         "channel",
-        "v",
-        (F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
-        F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.sum("n").over(whole).alias("total"),
+        "high",
+        "bucket_n",
+        (F.sum("bucket_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("bucket_n")).alias(
+            "bucket_before"
+        ),
+        F.sum("bucket_n").over(Window.partitionBy("channel")).alias("total"),
     )
-    # The 1-based positions of the middle value(s): (total+1) div 2 and total div 2 + 1.
+    # 1-based positions of the middle value(s).
     lo_pos = F.floor((F.col("total") + 1) / 2)
     hi_pos = F.floor(F.col("total") / 2) + 1
-
-    def holds(pos: Column) -> Column:
-        return (F.col("before") < pos) & (pos <= F.col("upto"))
-
-    return ranked.groupBy("channel").agg(
+    targets = (
+        buckets.select("*", lo_pos.alias("lo_pos"), hi_pos.alias("hi_pos"))
+        .select("*", F.explode(F.array_distinct(F.array("lo_pos", "hi_pos"))).alias("pos"))
+        .where((F.col("bucket_before") < F.col("pos")) & (F.col("pos") <= F.col("bucket_before") + F.col("bucket_n")))
+        .select(F.col("channel").alias("t_channel"), F.col("high").alias("t_high"), "bucket_before", "total",
+                "lo_pos", "hi_pos", "pos")
+    )
+    by_value = Window.partitionBy("channel", "pos").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    # A NULL channel is a group of its own, so the join matches it null-safely.
+    in_target = F.col("channel").eqNullSafe(F.col("t_channel")) & (F.col("high") == F.col("t_high"))
+    ranked = counts.join(targets, in_target).select(
+        "channel",
+        "v",
+        "pos",
+        "lo_pos",
+        "hi_pos",
+        "total",
+        (F.col("bucket_before") + F.sum("n").over(by_value) - F.col("n")).alias("before"),
+        (F.col("bucket_before") + F.sum("n").over(by_value)).alias("upto"),
+    )
+    picked = ranked.where((F.col("before") < F.col("pos")) & (F.col("pos") <= F.col("upto")))
+    return picked.groupBy("channel").agg(
         F.first("total").alias("values_count"),
-        ((F.max(F.when(holds(lo_pos), F.col("v"))) + F.max(F.when(holds(hi_pos), F.col("v")))) / 2.0).alias(
-            "median_sec"
-        ),
+        (
+            (F.max(F.when(F.col("pos") == F.col("lo_pos"), F.col("v")))
+             + F.max(F.when(F.col("pos") == F.col("hi_pos"), F.col("v")))) / 2.0
+        ).alias("median_sec"),
     )
 
 

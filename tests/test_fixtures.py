@@ -144,3 +144,20 @@ def test_small_call_load_and_duration_chart(spark, scratch_dir):
     assert chart == {("DE-HE", "deposit"): (452.5, 3), ("ES-MD", "mortgage"): (4294967295.0, 1)}
     rejected = sorted((r.reason, r.call_id, r.lines_count) for r in calls_ops.rejected_call_lines(raw).collect())
     assert rejected == [("invalid_duration", "k5", 1), ("key_conflict", "k6", 1), ("key_conflict", "k6", 1)]
+
+
+def test_exact_median_across_value_buckets(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    rows = []
+    for channel, n in [("web", 1001), ("branch", 1000), (None, 7), ("solo", 1)]:
+        for _ in range(n):
+            rows.append((channel, rng.choice([-200_000, -70_000, -5, 0, 3, 65_535, 65_536, 70_000, 300_000])
+                         + rng.randint(-3, 3)))
+    df = spark.createDataFrame(rows, "channel string, processing_time_sec int")
+    got = {r.channel: (r.values_count, r.median_sec) for r in apps.median_processing_time_by_channel(df).collect()}
+    for channel in ["web", "branch", None, "solo"]:
+        vals = [v for c, v in rows if c == channel]
+        assert got[channel] == (len(vals), float(statistics.median(vals)))
