@@ -7,7 +7,9 @@ are written with ``foreachBatch`` in one of two exactly-once ways:
 * aggregates run in ``complete`` mode and replace their table with the
   current totals after each batch;
 * appended rows go to a folder named after the batch id, replaced when a
-  batch is re-run after a failure, so no batch's rows land twice.
+  batch is re-run after a failure, so no batch's rows land twice; the
+  de-duplication stream appends the ids a batch updated (update mode) and
+  its reader keeps the earliest version per id.
 """
 
 from __future__ import annotations
@@ -142,28 +144,34 @@ def start_hourly_decisions(records: DataFrame, table_path: str, checkpoint: str,
 
 def start_dedup(records: DataFrame, output_path: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Pass on the first message seen per application id, across batches and restarts.
-
-    Within a batch the first message is the one with the least append time
-    (then partition, offset), picked by an aggregation combined map-side;
-    ids already in the output table are then dropped by an anti join.  The
-    output table is the set of seen ids, so it survives restarts with the
-    checkpoint.
+    """Pass on the first message per application id, across batches and restarts.
+
+    The first message of an id is the one with the least append time (then
+    partition, offset).  A streaming aggregation keeps that minimum per id
+    in the state store (checkpointed with the query), so each batch costs
+    lookups for its own ids only.  In update mode a batch emits the ids
+    whose first message is new, or earlier than the one passed on before
+    (a record of another partition arriving late); :func:`read_firsts`
+    resolves such corrections.
     """
+    parsed = msg_ops.parse_messages(records).where(F.col("msg.application_id").isNotNull())
+    firsts = parsed.groupBy(F.col("msg.application_id").alias("application_id")).agg(
+        F.min(
+            F.struct("timestamp", "partition", "offset", F.col("msg.decision_status").alias("decision_status"))
+        ).alias("m")
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = msg_ops.first_per_application(msg_ops.parse_messages(batch))
-        try:
-            seen = (
-                spark.read.parquet(output_path)
-                .where(F.col(BATCH_COLUMN) != batch_id)
-                .select("application_id")
-            )
-            firsts = firsts.join(seen, "application_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
-                raise
-        write_parquet(firsts, _batch_folder(output_path, batch_id))
+        write_parquet(batch, _batch_folder(output_path, batch_id))
 
-    return _start(records, "append", write_batch, checkpoint, trigger, None)
+    return _start(firsts, "update", write_batch, checkpoint, trigger, None)
+
+
+def read_firsts(spark, path: str) -> DataFrame:
+    """The first message per application id from the dedup output (earliest version per id)."""
+    return (
+        read_appended(spark, path)
+        .groupBy("application_id")
+        .agg(F.min("m").alias("m"))
+        .select("application_id", "m.partition", "m.offset", "m.timestamp", "m.decision_status")
+    )

@@ -67,4 +67,4 @@ def messages_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "messages_stream_dedup")
     query = jobs.start_dedup(read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/firsts", f"{out}/checkpoint")
     query.awaitTermination()
-    return jobs.read_appended(spark, f"{out}/firsts")
+    return jobs.read_firsts(spark, f"{out}/firsts")

@@ -58,7 +58,7 @@ def test_topic_streams_survive_a_restart(spark, sf0001, scratch_dir):
     expected_hourly = msg_ops.hourly_decisions(msg_ops.parse_messages(records))
     assert rows(spark.read.parquet(f"{out}/hourly")) == rows(expected_hourly)
     expected_firsts = msg_ops.first_per_application(msg_ops.parse_messages(records))
-    assert rows(jobs.read_appended(spark, f"{out}/dedup")) == rows(expected_firsts)
+    assert rows(jobs.read_firsts(spark, f"{out}/dedup")) == rows(expected_firsts)
 
 
 def test_call_status_counts_count_each_line_once_across_restarts(spark, sf0001, scratch_dir):
