@@ -153,26 +153,11 @@ def document_status_summary(flat: DataFrame) -> DataFrame:
 def parse_quarantine(parsed: DataFrame) -> DataFrame:
     """Records that give no flat row, with the reason and the raw value.
 
-    The documents are exploded as in the flat layer and only records
-    without any document row are kept; going through the same generator
-    keeps the parsed message one value, so each record is parsed once.
+    ``not_json`` when the value is not a JSON object, ``no_documents`` when
+    ``documents`` is missing, NULL or not an array, ``empty_documents`` when
+    it is empty.
     """
-    exploded = parsed.select(
-        "partition", "offset", "json_value", "msg", F.posexplode_outer("msg.documents").alias("document_pos", "document")
-    ).where(F.col("document_pos").isNull())
-    docs = F.col("msg.documents")
-    reason = (
-        F.when(F.col("json_value").isNull() | ~is_json_object("json_value"), F.lit(NOT_JSON))
-        .when(docs.isNull(), F.lit(NO_DOCUMENTS))
-        .otherwise(F.lit(EMPTY_DOCUMENTS))
-    )
-    return exploded.select(
-        "partition",
-        "offset",
-        reason.alias("reason"),
-        F.col("msg.application_id").alias("application_id"),
-        "json_value",
-    )
+    return quarantine_from_exploded(exploded_records(parsed))
 
 
 def _variant_type(path: str) -> Column:
