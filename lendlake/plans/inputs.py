@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.schemas import APPLICATION_COLUMNS, CALL_COLUMNS
+from lendlake.session import pin_utc
 from lendlake.sources.tables import read_raw_csv, read_parquet
 
 APPLICATIONS = "loan_applications"
@@ -24,7 +25,11 @@ RAW_TEXT_COLUMNS = {APPLICATIONS: APPLICATION_COLUMNS, CALLS: CALL_COLUMNS}
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` of data root ``root`` (Parquet, or a CSV drop for text tables)."""
+    """Read table ``name`` of data root ``root`` (Parquet, or a CSV drop for text tables).
+
+    The session is pinned to UTC first, as every time rule of the queries is.
+    """
+    pin_utc(spark)
     base = f"{root.rstrip('/')}/{name}"
     csv_path = f"{base}.csv"
     if name in RAW_TEXT_COLUMNS and os.path.exists(csv_path):
@@ -37,6 +42,7 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def raw_with_position(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, list[str]]:
     """A raw text table plus columns naming each line's place (file name, row index) when stored as Parquet."""
+    pin_utc(spark)
     base = f"{root.rstrip('/')}/{name}"
     if os.path.exists(f"{base}.csv"):
         return load(spark, root, name), []

@@ -26,10 +26,16 @@ def build_session(app_name: str, master: str | None = None, extra: dict | None =
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    pin_utc(spark)
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Read and write times in UTC: the typing rules and the day and hour buckets are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans.inputs import CALLS, MESSAGES
 from lendlake.schemas import CALL_TEXT_SCHEMA
-from lendlake.session import run_dir
+from lendlake.session import pin_utc, run_dir
 from lendlake.sources.kafka import read_topic_files_stream, topic_files_path
 from lendlake.streaming import jobs
 
 
 def call_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw call lines as a stream of files: a CSV drop folder, or Parquet files of text columns."""
+    pin_utc(spark)
     reader = spark.readStream.schema(CALL_TEXT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,6 +40,7 @@ def calls_stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
     out = run_dir(spark, "messages_stream_flatten")
     query = jobs.start_flatten(
         read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/flat", f"{out}/quarantine", f"{out}/checkpoint"
@@ -48,6 +50,7 @@ def messages_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_stream_mart(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
     out = run_dir(spark, "messages_stream_mart")
     query = jobs.start_message_mart(read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/mart", f"{out}/checkpoint")
     query.awaitTermination()
@@ -55,6 +58,7 @@ def messages_stream_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_hourly_decisions_stream(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
     out = run_dir(spark, "messages_hourly_decisions_stream")
     query = jobs.start_hourly_decisions(
         read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/table", f"{out}/checkpoint"
@@ -64,6 +68,7 @@ def messages_hourly_decisions_stream(spark: SparkSession, root: str) -> DataFram
 
 
 def messages_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
     out = run_dir(spark, "messages_stream_dedup")
     query = jobs.start_dedup(read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/firsts", f"{out}/checkpoint")
     query.awaitTermination()
