@@ -88,9 +88,46 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("messages-publish", help="typed applications -> JSON messages appended to the topic")
     s.add_argument("input")
     _add_topic_args(s)
+
+    s = sub.add_parser("stream", help="run a streaming job until stopped (or once over what is available)")
+    s.add_argument(
+        "stream_job", choices=["call-status-counts", "messages-flatten", "messages-mart", "hourly-decisions", "dedup"]
+    )
+    s.add_argument("output", help="output table (flat table for messages-flatten)")
+    s.add_argument("checkpoint", help="checkpoint folder on shared storage")
+    s.add_argument("--call-drop", help="folder of call files (call-status-counts)")
+    s.add_argument("--call-format", choices=["csv", "parquet"], default="csv")
+    s.add_argument("--quarantine", help="quarantine table (messages-flatten)")
+    s.add_argument("--every", help="processing-time trigger such as '1 minute'; default: once over what is available")
+    _add_topic_args(s)
     return p
 
 
+def _run_stream(spark, args) -> None:
+    from lendlake.streaming import jobs as streams
+    from lendlake.streaming.runs import call_lines_stream
+
+    trigger = {"processingTime": args.every} if args.every else None
+    if args.stream_job == "call-status-counts":
+        query = streams.start_call_status_counts(
+            call_lines_stream(spark, args.call_drop, file_format=args.call_format), args.output, args.checkpoint, trigger
+        )
+    else:
+        if args.topic_files:
+            records = kafka.read_topic_files_stream(spark, args.topic_files)
+        else:
+            records = kafka.read_topic_stream(spark, args.bootstrap_servers, args.topic, _auth(args))
+        if args.stream_job == "messages-flatten":
+            query = streams.start_flatten(records, args.output, args.quarantine, args.checkpoint, trigger)
+        elif args.stream_job == "messages-mart":
+            query = streams.start_message_mart(records, args.output, args.checkpoint, trigger)
+        elif args.stream_job == "hourly-decisions":
+            query = streams.start_hourly_decisions(records, args.output, args.checkpoint, trigger)
+        else:
+            query = streams.start_dedup(records, args.output, args.checkpoint, trigger)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(f"lendlake-{args.job}")
@@ -113,6 +150,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.calls_load_snapshot_dashboard(read_table(spark, args.input, CALL_COLUMNS), args.output_root)
     elif args.job == "messages-all":
         jobs.messages_consume(_topic_records(spark, args), args.output_root)
+    elif args.job == "stream":
+        _run_stream(spark, args)
     elif args.job == "messages-publish":
         from lendlake.operators.applications import type_applications
 

@@ -12,17 +12,26 @@ from lendlake.plans.inputs import CALLS, MESSAGES
 from lendlake.schemas import CALL_TEXT_SCHEMA
 from lendlake.session import pin_utc, run_dir
 from lendlake.sources.kafka import read_topic_files_stream, topic_files_path
+from lendlake.sources.tables import NEVER_TEXT
 from lendlake.streaming import jobs
 
 
-def call_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw call lines as a stream of files: a CSV drop folder, or Parquet files of text columns."""
+def call_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      file_format: str | None = None) -> DataFrame:
+    """Raw call lines as a stream of files: header CSV files (a drop folder) or Parquet files of text columns.
+
+    ``file_format`` is ``csv`` or ``parquet``; by default a path ending in
+    ``.csv`` is CSV and anything else Parquet.  CSV is read under the
+    all-text schema with empty fields as NULL and quoted empty fields as
+    empty text, as the batch load reads it.
+    """
     pin_utc(spark)
+    fmt = file_format or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     reader = spark.readStream.schema(CALL_TEXT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").lower().endswith(".csv") or "csv" in path.rsplit("/", 1)[-1].lower():
-        return reader.option("header", True).csv(path)
+    if fmt == "csv":
+        return reader.option("header", True).option("nullValue", NEVER_TEXT).csv(path)
     return reader.parquet(topic_files_path(path))
 
 

@@ -76,3 +76,16 @@ def test_call_status_counts_count_each_line_once_across_restarts(spark, sf0001,
         call_lines_stream(spark, folder), f"{out}/t", f"{out}/ck"))
     expected = raw_calls(spark, sf0001).groupBy("region_code", "call_status").count()
     assert rows(spark.read.parquet(f"{out}/t")) == rows(expected)
+
+
+def test_call_status_counts_over_a_csv_drop(spark, sf0001, scratch_dir):
+    from lendlake.sources.tables import write_csv
+
+    lines = raw_calls(spark, sf0001)
+    drop = os.path.join(scratch_dir, "drop")
+    write_csv(lines.repartition(3), drop)
+    out = os.path.join(scratch_dir, "out")
+    run_to_end(jobs.start_call_status_counts(
+        call_lines_stream(spark, drop, max_files_per_trigger=1, file_format="csv"), f"{out}/t", f"{out}/ck"))
+    expected = lines.groupBy("region_code", "call_status").count()
+    assert rows(spark.read.parquet(f"{out}/t")) == rows(expected)
