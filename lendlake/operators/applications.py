@@ -61,6 +61,23 @@ def type_applications(raw: DataFrame) -> DataFrame:
     return raw.select(*[typed[c].alias(c) for c in TYPED_APPLICATION_COLUMNS])
 
 
+def type_applications_once(raw: DataFrame, columns: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+    """Typed ``columns`` for queries that filter on typed values, typing each value once.
+
+    Spark pushes a filter below the projection that computes its columns by
+    copying their expressions into the filter, so a filter on a typed
+    column would run the pattern checks again.  Emitting the typed row from
+    a generator (``inline``) keeps such filters above it.  The generator also
+    stops column pruning, so only the named columns are typed.  Filters on
+    raw columns should use :func:`type_applications`, which lets them reach
+    the scan.  ``extra`` adds named columns computed in the same pass.
+    """
+    typed = typed_application_columns()
+    fields = [typed[c].alias(c) for c in columns]
+    fields += [v.alias(k) for k, v in (extra or {}).items()]
+    return raw.select(F.inline(F.array(F.struct(*fields))))
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -169,14 +186,6 @@ def score_out_of_range_rows(typed: DataFrame, raw_score: str = "credit_score_tex
     )
 
 
-def type_applications_keep_score_text(raw: DataFrame) -> DataFrame:
-    """Typed layer plus the raw ``credit_score`` text as ``credit_score_text``."""
-    typed = typed_application_columns()
-    return raw.select(
-        *[typed[c].alias(c) for c in TYPED_APPLICATION_COLUMNS], F.col("credit_score").alias("credit_score_text")
-    )
-
-
 # ---------------------------------------------------------------- de-duplication
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.operators import applications as ops
 from lendlake.operators import quality
@@ -16,6 +17,11 @@ def typed(spark: SparkSession, root: str) -> DataFrame:
     return ops.type_applications(raw_applications(spark, root))
 
 
+def _typed_once(spark: SparkSession, root: str, columns: list[str], extra: dict | None = None) -> DataFrame:
+    """The named typed columns, each value typed once, for queries that filter on typed values."""
+    return ops.type_applications_once(raw_applications(spark, root), columns, extra)
+
+
 def dm_region(spark: SparkSession, root: str) -> DataFrame:
     return ops.dm_region(typed(spark, root))
 
@@ -33,11 +39,12 @@ def applications_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_level_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    return ops.risk_level_mismatches(typed(spark, root))
+    return ops.risk_level_mismatches(_typed_once(spark, root, ["application_id", "credit_score", "risk_level"]))
 
 
 def approved_amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approved_amount_mismatches(typed(spark, root))
+    columns = ["application_id", "decision_status", "requested_amount", "approved_amount"]
+    return ops.approved_amount_mismatches(_typed_once(spark, root, columns))
 
 
 def duplicate_application_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +60,8 @@ def applications_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applications_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return ops.daily_trend(typed(spark, root))
+    columns = ["event_ts", "region_code", "is_approved", "requested_amount"]
+    return ops.daily_trend(_typed_once(spark, root, columns))
 
 
 def customer_application_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -89,11 +97,13 @@ def application_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return ops.negative_amounts(typed(spark, root))
+    columns = ["application_id", "customer_id", "requested_amount", "approved_amount"]
+    return ops.negative_amounts(_typed_once(spark, root, columns))
 
 
 def application_score_out_of_range(spark: SparkSession, root: str) -> DataFrame:
-    return ops.score_out_of_range_rows(ops.type_applications_keep_score_text(raw_applications(spark, root)))
+    text = {"credit_score_text": F.col("credit_score")}
+    return ops.score_out_of_range_rows(_typed_once(spark, root, ["application_id", "credit_score"], text))
 
 
 def applications_risk_decision_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -101,23 +111,23 @@ def applications_risk_decision_matrix(spark: SparkSession, root: str) -> DataFra
 
 
 def approval_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
-    return ops.approval_rate_by_score_band(typed(spark, root))
+    return ops.approval_rate_by_score_band(_typed_once(spark, root, ["credit_score", "is_approved"]))
 
 
 def region_cumulative_requested(spark: SparkSession, root: str) -> DataFrame:
-    return ops.region_cumulative_requested(typed(spark, root))
+    return ops.region_cumulative_requested(_typed_once(spark, root, ["region_code", "event_ts", "requested_amount"]))
 
 
 def processing_time_median_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return ops.median_processing_time_by_channel(typed(spark, root))
+    return ops.median_processing_time_by_channel(_typed_once(spark, root, ["channel", "processing_time_sec"]))
 
 
 def credit_score_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return ops.credit_score_quantiles_by_product(typed(spark, root))
+    return ops.credit_score_quantiles_by_product(_typed_once(spark, root, ["product_type", "credit_score"]))
 
 
 def repeat_applicants_30d(spark: SparkSession, root: str) -> DataFrame:
-    return ops.repeat_applications(typed(spark, root))
+    return ops.repeat_applications(_typed_once(spark, root, ["customer_id", "application_id", "event_ts"]))
 
 
 def applications_stratified_sample(spark: SparkSession, root: str, rates: dict | None = None,

@@ -77,3 +77,20 @@ def test_offset_range_is_pushed_into_the_scan(spark, sf0001):
 def test_dashboard_is_one_aggregation(spark, sf0001):
     plan = physical(calls.calls_dashboard(spark, sf0001))
     assert plan.count("Expand") == 1
+
+
+@pytest.mark.parametrize(
+    "name,column",
+    [
+        ("risk_level_mismatches", "credit_score"),
+        ("application_score_out_of_range", "credit_score"),
+        ("approved_amount_mismatches", "approved_amount"),
+        ("application_negative_amounts", "requested_amount"),
+        ("approval_rate_by_score_band", "credit_score"),
+    ],
+)
+def test_filters_on_typed_values_type_each_value_once(spark, sf0001, name, column):
+    import re
+
+    plan = optimized(getattr(applications, name)(spark, sf0001))
+    assert len(re.findall(r"RLIKE\(trim\(" + column + "#", plan)) == 1
