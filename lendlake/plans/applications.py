@@ -23,60 +23,74 @@ def _typed_once(spark: SparkSession, root: str, columns: list[str], extra: dict
 
 
 def dm_region(spark: SparkSession, root: str) -> DataFrame:
+    """Regional mart: volume, amounts, average score and processing time, approval and manual-review rates."""
     return ops.dm_region(typed(spark, root))
 
 
 def dm_product_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Mart per product and stated risk level: volume, amounts, average score, approval and rejection rates."""
     return ops.dm_product_risk(typed(spark, root))
 
 
 def dm_decision_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Mart per channel and decision: volume and average requested, approved amounts and processing time."""
     return ops.dm_decision_channel(typed(spark, root))
 
 
 def applications_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Nine-metric quality report of the typed layer: rows, NULL keys, negative amounts, bad scores, duplicates, times."""
     return quality.applications_quality_report(typed(spark, root))
 
 
 def risk_level_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose stated risk level differs from the band of their credit score."""
     return ops.risk_level_mismatches(_typed_once(spark, root, ["application_id", "credit_score", "risk_level"]))
 
 
 def approved_amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose approved amount is not the requested amount (approved) or 0 (otherwise)."""
     columns = ["application_id", "decision_status", "requested_amount", "approved_amount"]
     return ops.approved_amount_mismatches(_typed_once(spark, root, columns))
 
 
 def duplicate_application_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Application ids on two or more lines, with line and distinct-version counts."""
     return ops.duplicate_application_ids(raw_applications(spark, root))
 
 
 def applications_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw column: NULLs, blanks, distinct values and value lengths."""
     return quality.column_profile(spread_small_input(raw_applications(spark, root)))
 
 
 def applications_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per application id: the version with the latest event time."""
     return ops.latest_versions(typed(spark, root))
 
 
 def applications_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume, approvals and requested amount per region, for trend charts."""
     columns = ["event_ts", "region_code", "is_approved", "requested_amount"]
     return ops.daily_trend(_typed_once(spark, root, columns))
 
 
 def customer_application_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: lines, distinct applications, amounts, approvals, first and last application time."""
     return ops.customer_summary(typed(spark, root))
 
 
 def top_customers_by_requested(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 customers with the largest requested total, ranked."""
     return ops.top_customers_by_requested(typed(spark, root))
 
 
 def region_product_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and requested totals per region and product, with region subtotals and a grand total."""
     return ops.region_product_rollup(typed(spark, root))
 
 
 def applications_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The type a header-CSV read with inference would give each raw column."""
     return quality.infer_schema(spread_small_input(raw_applications(spark, root)))
 
 
@@ -85,48 +99,59 @@ def _raw_and_typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values present but not typeable, per line and column, to fix at the source."""
     return quality.cast_failures(_raw_and_typed(spark, root))
 
 
 def applications_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily quality counters of the applications feed (NULL date for untimed lines)."""
     return quality.quality_by_day(_raw_and_typed(spark, root))
 
 
 def application_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Lines missing application_id or customer_id, one row per missing key."""
     return ops.null_keys(typed(spark, root))
 
 
 def application_negative_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with a negative requested or approved amount."""
     columns = ["application_id", "customer_id", "requested_amount", "approved_amount"]
     return ops.negative_amounts(_typed_once(spark, root, columns))
 
 
 def application_score_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose typed credit score lies outside 300..850, with the raw text."""
     text = {"credit_score_text": F.col("credit_score")}
     return ops.score_out_of_range_rows(_typed_once(spark, root, ["application_id", "credit_score"], text))
 
 
 def applications_risk_decision_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines counted per stated risk level and decision."""
     return ops.risk_decision_matrix(raw_applications(spark, root))
 
 
 def approval_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
+    """Approval rate per 50-point credit-score band."""
     return ops.approval_rate_by_score_band(_typed_once(spark, root, ["credit_score", "is_approved"]))
 
 
 def region_cumulative_requested(spark: SparkSession, root: str) -> DataFrame:
+    """Daily requested amount per region and its running total."""
     return ops.region_cumulative_requested(_typed_once(spark, root, ["region_code", "event_ts", "requested_amount"]))
 
 
 def processing_time_median_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median processing time per channel."""
     return ops.median_processing_time_by_channel(_typed_once(spark, root, ["channel", "processing_time_sec"]))
 
 
 def credit_score_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate credit-score quartiles per product."""
     return ops.credit_score_quantiles_by_product(_typed_once(spark, root, ["product_type", "credit_score"]))
 
 
 def repeat_applicants_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose customer applied before, at most 30 days earlier, with the gap."""
     return ops.repeat_applications(_typed_once(spark, root, ["customer_id", "application_id", "event_ts"]))
 
 

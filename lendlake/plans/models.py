@@ -13,12 +13,15 @@ from lendlake.plans.inputs import raw_calls
 
 
 def approval_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the approval model and score every application."""
     return fit_and_score_approvals(typed(spark, root))
 
 
 def call_response_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Train the call-response model and rank every called client."""
     return fit_and_rank_clients(keyed_calls(raw_calls(spark, root)))
 
 
 def applicant_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster applicants with k-means and assign every application a segment."""
     return fit_and_assign_segments(typed(spark, root))
