@@ -53,12 +53,13 @@ def line_reason(call_id: str = "call_id", duration: str = "duration_sec") -> Col
 
 
 def distinct_call_lines(raw: DataFrame) -> DataFrame:
-    """Distinct raw lines with how many input lines each stands for, and its per-line reject reason."""
-    return (
-        raw.groupBy(*CALL_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("lines_count"))
-        .withColumn("reason", line_reason())
-    )
+    """Distinct raw lines with how many input lines each stands for, and its per-line reject reason.
+
+    The reason comes out of a generator so that filters on it stay above it
+    and the duration pattern runs once per distinct line.
+    """
+    lines = raw.groupBy(*CALL_COLUMNS).agg(F.count(F.lit(1)).alias("lines_count"))
+    return lines.select(*CALL_COLUMNS, "lines_count", F.inline(F.array(F.struct(line_reason().alias("reason")))))
 
 
 def _versions_per_call(candidates: DataFrame) -> DataFrame:
