@@ -235,7 +235,10 @@ def unknown_values(raw: DataFrame, vocabularies: dict[str, list[str]] = CALL_VOC
     """Values of coded columns outside their vocabularies, with how many lines carry each."""
     entries = F.array(
         *[
-            F.when(F.col(c).isNotNull() & ~F.col(c).isin(words), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+            F.when(
+                F.col(c).isNotNull() & ~F.col(c).isin(words),
+                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")),
+            )
             for c, words in vocabularies.items()
         ]
     )

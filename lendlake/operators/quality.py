@@ -141,6 +141,10 @@ def _value_class(value: Column) -> Column:
     """
     whole = value.cast("decimal(20,0)")
     number = value.cast("double")
+
+    def either(fits: Column, kind: int) -> Column:
+        return F.when(fits, F.lit(kind)).otherwise(F.lit(32))
+
     whole_class = (
         F.when(whole.between(F.lit(INT_MIN), F.lit(INT_MAX)), F.lit(1))
         .when(whole.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), F.lit(2))
@@ -148,10 +152,10 @@ def _value_class(value: Column) -> Column:
     )
     return (
         F.when(value.rlike(WHOLE_19_PATTERN), whole_class)
-        .when(value.rlike(DECIMAL_PATTERN), F.when(F.abs(number) < F.lit(float("inf")), F.lit(4)).otherwise(F.lit(32)))
+        .when(value.rlike(DECIMAL_PATTERN), either(F.abs(number) < F.lit(float("inf")), 4))
         .when(F.lower(value).isin("true", "false"), F.lit(8))
-        .when(value.rlike(PLAIN_TIMESTAMP_PATTERN), F.when(parse_plain_timestamp(value).isNotNull(), F.lit(16)).otherwise(F.lit(32)))
-        .when(value.rlike(ISO_TIMESTAMP_PATTERN), F.when(parse_iso_timestamp(value).isNotNull(), F.lit(16)).otherwise(F.lit(32)))
+        .when(value.rlike(PLAIN_TIMESTAMP_PATTERN), either(parse_plain_timestamp(value).isNotNull(), 16))
+        .when(value.rlike(ISO_TIMESTAMP_PATTERN), either(parse_iso_timestamp(value).isNotNull(), 16))
         .otherwise(F.lit(32))
     )
 
@@ -181,7 +185,9 @@ def infer_schema(raw: DataFrame) -> DataFrame:
     columns = raw.columns
     pairs = raw.select(
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("column_position"), F.col(c).alias("value")) for i, c in enumerate(columns, 1)])
+            F.array(
+                *[F.struct(F.lit(i).alias("column_position"), F.col(c).alias("value")) for i, c in enumerate(columns, 1)]
+            )
         ).alias("p")
     ).select("p.column_position", "p.value")
     present = pairs.where(F.col("value").isNotNull() & (F.col("value") != F.lit("")))

@@ -61,7 +61,8 @@ def messages_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
 def messages_stream_mart(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     out = run_dir(spark, "messages_stream_mart")
-    query = jobs.start_message_mart(read_topic_files_stream(spark, _root(root, MESSAGES)), f"{out}/mart", f"{out}/checkpoint")
+    records = read_topic_files_stream(spark, _root(root, MESSAGES))
+    query = jobs.start_message_mart(records, f"{out}/mart", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/mart")
 
