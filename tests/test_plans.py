@@ -94,3 +94,22 @@ def test_filters_on_typed_values_type_each_value_once(spark, sf0001, name, colum
 
     plan = optimized(getattr(applications, name)(spark, sf0001))
     assert len(re.findall(r"RLIKE\(trim\(" + column + "#", plan)) == 1
+
+
+def test_distinct_per_customer_first_shuffles_on_customer_and_application(spark, sf0001):
+    plan = physical(applications.customer_application_summary(spark, sf0001))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("customer_id" in e and "application_id" in e for e in exchanges)
+
+
+def test_top_customers_is_a_top_k_not_a_global_sort(spark, sf0001):
+    plan = physical(applications.top_customers_by_requested(spark, sf0001))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan.lower()
+
+
+def test_latest_version_and_worklist_use_aggregations_not_windows(spark, sf0001):
+    for df in (applications.applications_latest_version(spark, sf0001), calls.follow_up_worklist(spark, sf0001)):
+        plan = physical(df)
+        assert "Window" not in plan
+        assert any(kind in plan for kind in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
