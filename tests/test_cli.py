@@ -25,3 +25,14 @@ def test_applications_and_calls_jobs_from_the_command_line(spark, sf0001, scratc
     table = spark.read.parquet(f"{scratch_dir}/calls/calls")
     assert spark.read.parquet(f"{scratch_dir}/calls/snapshot").count() == table.count()
     assert os.path.isdir(f"{scratch_dir}/calls/dashboard/by_region")
+
+
+def test_stream_command_counts_a_call_drop(spark, sf0001, scratch_dir):
+    from lendlake.plans.inputs import raw_calls
+    from lendlake.sources.tables import write_csv
+
+    lines = raw_calls(spark, sf0001)
+    write_csv(lines.repartition(2), f"{scratch_dir}/drop")
+    run_cli("stream", "call-status-counts", f"{scratch_dir}/counts", f"{scratch_dir}/ck", "--call-drop", f"{scratch_dir}/drop")
+    counts = spark.read.parquet(f"{scratch_dir}/counts")
+    assert counts.groupBy().sum("lines_count").collect()[0][0] == lines.count()
