@@ -7,14 +7,12 @@ exposed with their text columns; typing is the jobs' work.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.schemas import APPLICATION_COLUMNS, CALL_COLUMNS
 from lendlake.session import pin_utc
-from lendlake.sources.tables import read_raw_csv, read_parquet
+from lendlake.sources.tables import path_exists, read_parquet, read_raw_csv
 
 APPLICATIONS = "loan_applications"
 MESSAGES = "loan_messages"
@@ -32,7 +30,7 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     pin_utc(spark)
     base = f"{root.rstrip('/')}/{name}"
     csv_path = f"{base}.csv"
-    if name in RAW_TEXT_COLUMNS and os.path.exists(csv_path):
+    if name in RAW_TEXT_COLUMNS and path_exists(spark, csv_path):
         return read_raw_csv(spark, csv_path, RAW_TEXT_COLUMNS[name])
     df = read_parquet(spark, f"{base}.parquet")
     if name in RAW_TEXT_COLUMNS:
@@ -44,7 +42,7 @@ def raw_with_position(spark: SparkSession, root: str, name: str) -> tuple[DataFr
     """A raw text table plus columns naming each line's place (file name, row index) when stored as Parquet."""
     pin_utc(spark)
     base = f"{root.rstrip('/')}/{name}"
-    if os.path.exists(f"{base}.csv"):
+    if path_exists(spark, f"{base}.csv"):
         return load(spark, root, name), []
     df = read_parquet(spark, f"{base}.parquet")
     position = [F.col("_metadata.file_name").alias("_line_file"), F.col("_metadata.row_index").alias("_line_row")]
