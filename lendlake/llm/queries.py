@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlake.llm import quality_rules
+from lendlake.llm import line_dedup, quality_rules
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -14,3 +15,12 @@ def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_root: str) -> DataFrame:
     """Word, symbol and repetition counts per document, and whether the rule cascade keeps it."""
     return quality_rules.quality_report(_table(spark, data_root, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_root: str) -> DataFrame:
+    """Line counts and a digest of the text left per document once lines shared by many documents are dropped."""
+    docs = _table(spark, data_root, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex(spark)
+    index.insert(docs)
+    left = index.without_common_lines(docs)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
