@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,24 +36,13 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that the whole cluster shares, for streaming checkpoints and run folders.
 
-    Jobs that need scratch space (streaming checkpoints, default output
-    roots) place it here, never on a machine-local disk.
+    ``spark.checkpoint.dir`` names it; where that is unset, a folder inside
+    the warehouse serves, which every executor reaches as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their work")
-        # A single-machine session has no cluster to share with: its own
-        # scratch folder is the shared folder.
-        path = tempfile.mkdtemp(prefix="lendlake-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared").rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
