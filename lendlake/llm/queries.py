@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import line_dedup, quality_rules
+from lendlake.llm import bpe, line_dedup, packing, quality_rules
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -24,3 +24,22 @@ def documents_without_common_lines(spark: SparkSession, data_root: str) -> DataF
     index.insert(docs)
     left = index.without_common_lines(docs)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, data_root, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def encoded_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    """Token count per document with digests of its token ids and of the text they decode to."""
+    encoded = bpe.encode_documents(_table(spark, data_root, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
