@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import bpe, line_dedup, packing, quality_rules
+from lendlake.llm import bpe, line_dedup, ngram_join, packing, quality_rules
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def encoded_documents(spark: SparkSession, data_root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 85 % of their four-word shingles."""
+    return ngram_join.near_copy_components(_table(spark, data_root, "documents"), words=4, percent=85)
