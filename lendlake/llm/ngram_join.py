@@ -43,6 +43,9 @@ PARTS = 3
 LEAST_ELEMENTS = 2
 BAND_RATIO = 1.5
 SKETCH_BITS = 512
+# Nodes of a bucket are compared in these ranges of distance, one after the
+# other; the last ones exceed any bucket.
+REACHES = [(1, 2), *((2 * 8**step, 16 * 8**step) for step in range(14))]
 _BASE = pow(0x9E3779B97F4A7C15, 1, 1 << 64)
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _IS_BREAK = np.zeros(256, bool)
@@ -206,82 +209,77 @@ class NgramJoin:
         schema = "node long, size long, sketch array<long>, elements array<long>"
         return written(texts.mapInArrow(run, schema), self.folder, "members")
 
-    def linked(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar enough: sizes and sketches first, then the sets themselves."""
-        side = {
-            name: members.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", "sketch", "elements")))
-            for name in ("a", "b")
-        }
+    def _may_link(self) -> F.Column:
+        """Whether sizes and sketches of sides a and b allow a link; false only where there is none."""
         both = F.col("size_a") + F.col("size_b")
         apart = sum(F.bit_count(F.col("sketch_a")[at].bitwiseXOR(F.col("sketch_b")[at])) for at in range(SKETCH_BITS // 64))
-        near = (100 + self.percent) * apart <= (100 - self.percent) * both
-        close = (
-            pairs.join(side["a"].drop("elements_a"), "a")
-            .join(side["b"].drop("elements_b"), "b")
-            .where(near & (100 * F.least("size_a", "size_b") >= self.percent * F.greatest("size_a", "size_b")))
-            .select("a", "b")
-        )
+        sizes = 100 * F.least("size_a", "size_b") >= self.percent * F.greatest("size_a", "size_b")
+        return sizes & ((100 + self.percent) * apart <= (100 - self.percent) * both)
+
+    def linked(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are similar enough."""
+        sets = [_side(members, name, "node", "size", "elements").withColumnRenamed(f"node_{name}", name) for name in "ab"]
         shared = F.size(F.array_intersect("elements_a", "elements_b"))
-        return (
-            close.join(side["a"].drop("sketch_a"), "a")
-            .join(side["b"].drop("sketch_b"), "b")
-            .where((100 + self.percent) * shared >= self.percent * both)
-            .select("a", "b")
-        )
+        similar = (100 + self.percent) * shared >= self.percent * (F.col("size_a") + F.col("size_b"))
+        return pairs.join(sets[0], "a").join(sets[1], "b").where(similar).select("a", "b")
 
     def node_components(self, profiles: DataFrame) -> DataFrame:
         """``(node, component)`` of the nodes that link with others."""
         buckets = self.buckets()
         members = self.members(buckets.select("node").distinct(), profiles)
-        links, labels, tested = None, None, None
-        reach = 0
-        while not buckets.isEmpty():
-            pairs = self._first_pairs(buckets) if not reach else self._pairs_within(buckets, reach)
-            if tested is not None:
-                pairs = pairs.join(tested, ["a", "b"], "left_anti")
-            pairs = written(pairs, self.folder, "pairs")
-            tested = pairs if tested is None else tested.unionByName(pairs)
+        pairs = written(self._first_pairs(buckets, members), self.folder, "pairs")
+        tested, links, labels = pairs, None, None
+        for reach, until in REACHES:
             found = written(self.linked(pairs, members), self.folder, "found")
             if not found.isEmpty():
                 links = found if links is None else links.unionByName(found)
                 labels = written(connected_components(links, self.folder), self.folder, "labels")
                 links = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            reach = 2 * reach or 1
-            buckets = self._unsettled(buckets, labels, reach)
+            buckets = self._unsettled(buckets, members, labels, reach)
+            if buckets.isEmpty():
+                break
+            pairs = self._pairs_within(buckets, reach, until).join(tested, ["a", "b"], "left_anti")
+            pairs = written(pairs, self.folder, "pairs")
+            tested = tested.unionByName(pairs)
         return labels if labels is not None else profiles.select("node", F.col("node").alias("component")).limit(0)
 
-    @staticmethod
-    def _first_pairs(buckets: DataFrame) -> DataFrame:
+    def _first_pairs(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
         """Every node with the smallest node that is first in one of its buckets."""
         first = buckets.where("place = 1").select("signature", F.col("node").alias("a"))
-        return buckets.where("place > 1").join(first, "signature").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
-
-    @staticmethod
-    def _pairs_within(buckets: DataFrame, reach: int) -> DataFrame:
-        """Pairs of different components that lie ``reach`` to ``2 * reach - 1`` places apart in a bucket."""
+        others = buckets.where("place > 1").join(first, "signature")
+        pairs = others.groupBy(F.col("node").alias("node_b")).agg(F.min("a").alias("node_a"))
+        sides = [_side(members, name, "node", "size", "sketch") for name in "ab"]
+        near = pairs.join(sides[0], "node_a").join(sides[1], "node_b").where(self._may_link())
+        return near.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+    def _pairs_within(self, buckets: DataFrame, reach: int, until: int) -> DataFrame:
+        """Pairs of different components that lie ``reach`` to ``until - 1`` places apart in a bucket and may link."""
         block = F.floor(F.col("place") / reach)
-        left = buckets.select(
-            "signature",
-            F.explode(F.array(block + 1, block + 2)).alias("block"),
-            *(F.col(c).alias(f"{c}_a") for c in ("node", "place", "component")),
-        )
-        right = buckets.select("signature", block.alias("block"), *(F.col(c).alias(f"{c}_b") for c in ("node", "place", "component")))
-        apart = F.col("place_b") - F.col("place_a")
-        near = (apart >= reach) & (apart < 2 * reach) & (F.col("component_a") != F.col("component_b"))
-        pairs = left.join(right, ["signature", "block"]).where(near)
+        columns = ("node", "place", "component", "size", "sketch")
+        later = F.explode(F.sequence(block + 1, block + until // reach))
+        left = _side(buckets, "a", *columns, signature=F.col("signature"), block=later)
+        right = _side(buckets, "b", *columns, signature=F.col("signature"), block=block)
+        near = (F.col("place_b") - F.col("place_a")).between(reach, until - 1) & (F.col("component_a") != F.col("component_b"))
+        both = (left["signature"] == right["signature"]) & (left["block"] == right["block"])
+        pairs = left.join(right, both & near & self._may_link())
         return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
-    def _unsettled(self, buckets: DataFrame, labels: DataFrame | None, reach: int) -> DataFrame:
+    def _unsettled(self, buckets: DataFrame, members: DataFrame, labels: DataFrame | None, reach: int) -> DataFrame:
         """Rows of the buckets that hold several components and nodes at least ``reach`` places apart."""
         rows = buckets.select("signature", "node", "place")
         if labels is None:
             rows = rows.withColumn("component", F.col("node"))
         else:
             rows = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rows = rows.select("signature", "node", "place", "component")
         spread = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
         open_buckets = spread.where((F.col("low") != F.col("high")) & (F.col("last") > reach)).select("signature")
-        return written(rows.join(open_buckets, "signature", "left_semi"), self.folder, "buckets")
+        rows = rows.join(open_buckets, "signature", "left_semi").join(members.select("node", "size", "sketch"), "node")
+        return written(rows, self.folder, "buckets")
+
+
+def _side(frame: DataFrame, name: str, *columns: str, **more: F.Column) -> DataFrame:
+    """One side of a join of a table with itself: its columns end in the side's name."""
+    return frame.select(*(column.alias(key) for key, column in more.items()), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
 
 def near_copy_components(
