@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import bpe, line_dedup, ngram_join, packing, quality_rules
+from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_rules
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -48,3 +48,21 @@ def encoded_documents(spark: SparkSession, data_root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_root: str) -> DataFrame:
     """Groups of documents linked by sharing at least 85 % of their four-word shingles."""
     return ngram_join.near_copy_components(_table(spark, data_root, "documents"), words=4, percent=85)
+
+
+def personal_data(spark: SparkSession, data_root: str) -> DataFrame:
+    """Counts of exact personal-data spans per document, a digest of them, and all spans found."""
+    found = pii.detect(_table(spark, data_root, "documents"))
+
+    def listed(spans: str) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("exact"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """Vectors with a cosine of at least 0.95 to another, their groups, and the one kept of each group."""
+    return embedding_dedup.similar_vectors(_table(spark, data_root, "embeddings"))
