@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_rules
+from lendlake.llm import (
+    bpe,
+    embedding_dedup,
+    line_dedup,
+    ngram_join,
+    packing,
+    pii,
+    quality_model,
+    quality_rules,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -66,3 +76,13 @@ def personal_data(spark: SparkSession, data_root: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
     """Vectors with a cosine of at least 0.95 to another, their groups, and the one kept of each group."""
     return embedding_dedup.similar_vectors(_table(spark, data_root, "embeddings"))
+
+
+def document_scores(spark: SparkSession, data_root: str) -> DataFrame:
+    """Chance that each document is of good quality, learned from the labelled ones."""
+    return quality_model.scored_documents(_table(spark, data_root, "documents"), _table(spark, data_root, "labels"))
+
+
+def token_counts_after_redaction(spark: SparkSession, data_root: str) -> DataFrame:
+    """Tokens per document before and after its exact personal data is replaced."""
+    return token_counts.edited_token_counts(pii.redaction_edits(_table(spark, data_root, "documents")))
