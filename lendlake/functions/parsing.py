@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.  Thousands separators and words fail.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole decimal number without sign.
-UNSIGNED_PATTERN = r"^[0-9]+$"
+UNSIGNED_PATTERN = r"^[0-9]+\z"
 # Timestamp layouts checked character by character before parsing, so the
 # parser never sees trailing text, single-digit fields or other layouts.
-PLAIN_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_Z_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+PLAIN_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_Z_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?\z"
 
 PLAIN_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_Z_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -49,9 +49,9 @@ LONG_MAX = 2**63 - 1
 
 # Whole numbers with at most 10 and 19 significant digits (leading zeros
 # allowed): every int, and every bigint, fits these; range checks follow.
-WHOLE_10_PATTERN = r"^[+-]?0*[0-9]{1,10}$"
-WHOLE_19_PATTERN = r"^[+-]?0*[0-9]{1,19}$"
-UNSIGNED_10_PATTERN = r"^0*[0-9]{1,10}$"
+WHOLE_10_PATTERN = r"^[+-]?0*[0-9]{1,10}\z"
+WHOLE_19_PATTERN = r"^[+-]?0*[0-9]{1,19}\z"
+UNSIGNED_10_PATTERN = r"^0*[0-9]{1,10}\z"
 
 # Each helper evaluates its pattern once per value; only cheap casts of the
 # already matched text are repeated.
@@ -105,7 +105,7 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     text = _col(c)
     return F.when(
         text.rlike(ISO_TIMESTAMP_PATTERN),
-        F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit(ISO_TIMESTAMP_FORMAT)),
+        F.try_to_timestamp(F.regexp_replace(text, r"Z\z", ""), F.lit(ISO_TIMESTAMP_FORMAT)),
     )
 
 

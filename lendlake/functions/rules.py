@@ -61,8 +61,8 @@ def score_out_of_range(score: str | Column) -> Column:
 
 
 def rounded_percent(numerator: str | Column, denominator: str | Column) -> Column:
-    """``numerator / denominator * 100`` rounded to 2 places, halves away from zero."""
-    return F.round(_col(numerator) / _col(denominator) * F.lit(100), 2)
+    """``numerator * 100 / denominator`` rounded to 2 places, halves away from zero."""
+    return F.round(_col(numerator) * F.lit(100) / _col(denominator), 2)
 
 
 def round2(value: str | Column) -> Column:
@@ -76,6 +76,6 @@ def person_number(customer_id: str | Column, prefix: str) -> Column:
     digits = c.substr(len(prefix) + 1, 1 << 30)
     number = digits.cast("decimal(20,0)")
     return F.when(
-        c.rlike("^" + prefix + "0*[0-9]{1,19}$"),
+        c.rlike("^" + prefix + "0*[0-9]{1,19}\\z"),
         F.when(number.between(F.lit(-(2**63)), F.lit(2**63 - 1)), number.cast("bigint")),
     )

@@ -93,8 +93,8 @@ def dm_region(typed: DataFrame) -> DataFrame:
         F.sum("approved_amount").alias("total_approved_amount"),
         round2(F.avg("credit_score")).alias("avg_credit_score"),
         round2(F.avg("processing_time_sec")).alias("avg_processing_time_sec"),
-        round2(F.avg("is_approved") * 100).alias("approval_rate_percent"),
-        round2(F.avg("is_manual_review") * 100).alias("manual_review_rate_percent"),
+        rounded_percent(F.sum("is_approved"), F.count(F.lit(1))).alias("approval_rate_percent"),
+        rounded_percent(F.sum("is_manual_review"), F.count(F.lit(1))).alias("manual_review_rate_percent"),
     )
 
 
@@ -105,8 +105,8 @@ def dm_product_risk(typed: DataFrame) -> DataFrame:
         F.sum("requested_amount").alias("total_requested_amount"),
         F.sum("approved_amount").alias("total_approved_amount"),
         round2(F.avg("credit_score")).alias("avg_credit_score"),
-        round2(F.avg("is_approved") * 100).alias("approval_rate_percent"),
-        round2(F.avg("is_rejected") * 100).alias("rejection_rate_percent"),
+        rounded_percent(F.sum("is_approved"), F.count(F.lit(1))).alias("approval_rate_percent"),
+        rounded_percent(F.sum("is_rejected"), F.count(F.lit(1))).alias("rejection_rate_percent"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.parsing import is_blank, parse_iso_z_timestamp, parse_uint32
-from lendlake.functions.rules import ANSWERED, call_response_rule
+from lendlake.functions.rules import ANSWERED, call_response_rule, rounded_percent
 from lendlake.schemas import CALL_COLUMNS
 
 NULL_CALL_ID = "null_call_id"
@@ -259,9 +259,9 @@ def campaign_funnel(keyed: DataFrame) -> DataFrame:
     )
     return counts.select(
         "*",
-        F.round(F.col("answered_count") / F.col("calls_count") * 100, 2).alias("answer_rate_percent"),
+        rounded_percent("answered_count", "calls_count").alias("answer_rate_percent"),
         F.when(
-            F.col("answered_count") > 0, F.round(F.col("interested_count") / F.col("answered_count") * 100, 2)
+            F.col("answered_count") > 0, rounded_percent("interested_count", "answered_count")
         ).alias("interest_rate_percent"),
     )
 

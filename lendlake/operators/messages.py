@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.functions.parsing import parse_iso_z_timestamp, whole_seconds_between
-from lendlake.schemas import FLAT_MESSAGE_FIELDS, MESSAGE_SCHEMA
+from lendlake.schemas import DOCUMENT_SCHEMA, FLAT_MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 NOT_JSON = "not_json"
 NO_DOCUMENTS = "no_documents"
@@ -46,6 +46,8 @@ WHOLE_NUMBER_FIELDS = ["loan.amount", "loan.term_months", "scoring.score"]
 # Record columns kept next to the parsed message.
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def decode_values(records: DataFrame) -> DataFrame:
     """Kafka bytes -> UTF-8 text in ``json_value``; keeps the record's position and time."""
@@ -54,7 +56,10 @@ def decode_values(records: DataFrame) -> DataFrame:
 
 
 def parse_messages(records: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
-    """Decoded records with the message parsed into ``msg`` (fields NULL when not an object).
+    """Decoded records with the message parsed into ``msg``, NULL when the value is not one JSON object.
+
+    The value is read as the only element of an array, since a parser that
+    expects an object stops at its end and passes over trailing text.
 
     The parsed struct is produced by a one-element ``explode``: the optimizer
     prunes and copies a ``from_json`` into every expression that reads one
@@ -62,7 +67,14 @@ def parse_messages(records: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) ->
     generator it is one value that all later expressions share.
     """
     decoded = decode_values(records)
-    return decoded.select(*decoded.columns, F.explode(F.array(F.from_json("json_value", schema))).alias("msg"))
+    values = F.from_json(F.concat(F.lit("["), "json_value", F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    parsed = decoded.select(*decoded.columns, F.explode(F.array(values)).alias("values"))
+    return parsed.select(*decoded.columns, F.when(F.size("values") == 1, F.col("values")[0]).alias("msg"))
+
+
+def parsed_documents() -> Column:
+    """The elements of ``msg.documents``, each parsed by itself; an element that is no object has NULL fields."""
+    return F.transform("msg.documents", lambda document: F.from_json(document, DOCUMENT_SCHEMA, STRICT_JSON))
 
 
 def is_json_object(text: str | Column = "json_value") -> Column:
@@ -82,7 +94,7 @@ def flatten_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = keep or []
     exploded = parsed.select(
-        *keep, "msg", F.posexplode_outer("msg.documents").alias("document_pos", "document")
+        *keep, "msg", F.posexplode_outer(parsed_documents()).alias("document_pos", "document")
     ).where(F.col("document_pos").isNotNull())
     return exploded.select(*keep, *[F.col(path).alias(name) for name, path in FLAT_MESSAGE_FIELDS.items()])
 
@@ -96,13 +108,13 @@ def exploded_records(parsed: DataFrame) -> DataFrame:
     records that flatten.
     """
     exploded = parsed.select(
-        "partition", "offset", "json_value", "msg", F.posexplode_outer("msg.documents").alias("document_pos", "document")
+        "partition", "offset", "json_value", "msg", F.posexplode_outer(parsed_documents()).alias("document_pos", "document")
     )
     is_flat = F.col("document_pos").isNotNull()
     docs = F.col("msg.documents")
     reason = (
         F.when(is_flat, F.lit(None).cast("string"))
-        .when(F.col("json_value").isNull() | ~is_json_object("json_value"), F.lit(NOT_JSON))
+        .when(F.col("msg").isNull(), F.lit(NOT_JSON))
         .when(docs.isNull(), F.lit(NO_DOCUMENTS))
         .otherwise(F.lit(EMPTY_DOCUMENTS))
     )

@@ -55,8 +55,8 @@ SELECT region_code,
   sum(approved_amount) AS total_approved_amount,
   {r2('avg(credit_score)')} AS avg_credit_score,
   {r2('avg(processing_time_sec)')} AS avg_processing_time_sec,
-  {r2('avg(is_approved) * 100')} AS approval_rate_percent,
-  {r2('avg(is_manual_review) * 100')} AS manual_review_rate_percent
+  {r2('sum(is_approved) * 100 / count(*)')} AS approval_rate_percent,
+  {r2('sum(is_manual_review) * 100 / count(*)')} AS manual_review_rate_percent
 FROM typed GROUP BY region_code
 """
 
@@ -67,8 +67,8 @@ SELECT product_type, risk_level,
   sum(requested_amount) AS total_requested_amount,
   sum(approved_amount) AS total_approved_amount,
   {r2('avg(credit_score)')} AS avg_credit_score,
-  {r2('avg(is_approved) * 100')} AS approval_rate_percent,
-  {r2('avg(is_rejected) * 100')} AS rejection_rate_percent
+  {r2('sum(is_approved) * 100 / count(*)')} AS approval_rate_percent,
+  {r2('sum(is_rejected) * 100 / count(*)')} AS rejection_rate_percent
 FROM typed GROUP BY product_type, risk_level
 """
 
@@ -165,7 +165,7 @@ d AS (
     sum(requested_amount) AS requested_total
   FROM typed WHERE event_ts IS NOT NULL GROUP BY 1, 2
 )
-SELECT *, {r2('approved_count / applications_count * 100')} AS approval_rate_percent FROM d
+SELECT *, {r2('approved_count * 100 / applications_count')} AS approval_rate_percent FROM d
 """
 
 CUSTOMER_APPLICATION_SUMMARY_SQL = f"""
@@ -278,7 +278,7 @@ b AS (
   FROM typed WHERE credit_score IS NOT NULL GROUP BY 1
 )
 SELECT band_start, band_start + 49 AS band_end, applications_count, approved_count,
-  {r2('approved_count / applications_count * 100')} AS approval_rate_percent
+  {r2('approved_count * 100 / applications_count')} AS approval_rate_percent
 FROM b
 """
 

@@ -115,8 +115,8 @@ f AS (
     CAST(count(*) FILTER (WHERE client_response = 'callback') AS BIGINT) AS callback_count
   FROM keyed GROUP BY campaign_type
 )
-SELECT *, {r2('answered_count / calls_count * 100')} AS answer_rate_percent,
-  CASE WHEN answered_count > 0 THEN {r2('interested_count / answered_count * 100')} END AS interest_rate_percent
+SELECT *, {r2('answered_count * 100 / calls_count')} AS answer_rate_percent,
+  CASE WHEN answered_count > 0 THEN {r2('interested_count * 100 / answered_count')} END AS interest_rate_percent
 FROM f
 """
 
@@ -201,7 +201,7 @@ c AS (
 )
 SELECT campaign_type, CAST(count(*) AS BIGINT) AS answered_calls,
   CAST(count(*) FILTER (WHERE converted) AS BIGINT) AS converted_calls,
-  {r2('count(*) FILTER (WHERE converted) / count(*) * 100')} AS conversion_rate_percent
+  {r2('count(*) FILTER (WHERE converted) * 100 / count(*)')} AS conversion_rate_percent
 FROM c GROUP BY campaign_type
 """
 

@@ -8,17 +8,15 @@ columns they need.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.rules import round2
+from lendlake.functions.rules import round2, rounded_percent
 from lendlake.operators import applications as apps
 from lendlake.operators import calls as calls_ops
 from lendlake.operators import messages as msg_ops
 from lendlake.operators import quality
-from lendlake.sources.tables import read_parquet, write_csv_single, write_parquet
+from lendlake.sources.tables import path_exists, read_parquet, write_csv_single, write_parquet
 
 # ---------------------------------------------------------------- applications
 
@@ -49,9 +47,9 @@ def stacked_application_marts(typed: DataFrame) -> DataFrame:
         F.sum("approved_amount").alias("total_approved_amount"),
         round2(F.avg("credit_score")).alias("avg_credit_score"),
         round2(F.avg("processing_time_sec")).alias("avg_processing_time_sec"),
-        round2(F.avg("is_approved") * 100).alias("approval_rate_percent"),
-        round2(F.avg("is_manual_review") * 100).alias("manual_review_rate_percent"),
-        round2(F.avg("is_rejected") * 100).alias("rejection_rate_percent"),
+        rounded_percent(F.sum("is_approved"), F.count(F.lit(1))).alias("approval_rate_percent"),
+        rounded_percent(F.sum("is_manual_review"), F.count(F.lit(1))).alias("manual_review_rate_percent"),
+        rounded_percent(F.sum("is_rejected"), F.count(F.lit(1))).alias("rejection_rate_percent"),
         round2(F.avg("requested_amount")).alias("avg_requested_amount"),
         round2(F.avg("approved_amount")).alias("avg_approved_amount"),
     )
@@ -236,22 +234,24 @@ def message_analytics_job(flat_path: str, output_root: str) -> dict[str, DataFra
 
 
 def load_offsets(spark: SparkSession, state_path: str) -> dict[int, int]:
-    """The start offsets stored by the last successful run (empty when there is none)."""
-    try:
-        rows = spark.read.parquet(f"{state_path.rstrip('/')}/current").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    return {int(r["partition"]): int(r["next_offset"]) for r in rows}
+    """The start offsets stored by successful runs (empty when there is none).
+
+    Every run appends the offsets it reached; offsets only grow, so the
+    largest per partition is the newest.
+    """
+    path = f"{state_path.rstrip('/')}/offsets"
+    if not path_exists(spark, path):
+        return {}
+    stored = spark.read.schema("partition int, next_offset bigint").parquet(path)
+    return {int(r[0]): int(r[1]) for r in stored.groupBy("partition").agg(F.max("next_offset")).collect()}
 
 
 def messages_offset_range_read(records: DataFrame, state_path: str, output_path: str) -> DataFrame:
     """Read the records after the stored offsets, write them, then store the next offsets.
 
-    Offsets are stored only after the output is written, as a new version
-    folder that replaces ``current`` last, so a failed run stores nothing and
-    the next run reads the same records again.
+    Offsets are appended in one file after the output is written and nothing
+    stored is ever replaced, so a failed run changes no offsets and the next
+    run reads the same records again.
     """
     spark = records.sparkSession
     state = state_path.rstrip("/")
@@ -260,13 +260,7 @@ def messages_offset_range_read(records: DataFrame, state_path: str, output_path:
     write_parquet(batch, output_path)
     written = read_parquet(spark, output_path)
     reached = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    previous = spark.createDataFrame(
-        [(p, o) for p, o in sorted(start.items())], "partition int, next_offset bigint"
-    )
-    merged = previous.unionByName(reached).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-    version = f"{state}/v-{uuid.uuid4().hex[:12]}"
-    write_parquet(merged, version)
-    write_parquet(read_parquet(spark, version), f"{state}/current")
+    reached.coalesce(1).write.mode("append").parquet(f"{state}/offsets")
     return written
 
 

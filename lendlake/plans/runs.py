@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.applications import type_applications
 from lendlake.operators.calls import keyed_calls
-from lendlake.plans import jobs
+from lendlake.plans import applications, jobs
 from lendlake.plans.inputs import call_reloads, raw_applications, raw_calls, topic_records
 from lendlake.session import run_dir
 from lendlake.sources.kafka import append_topic_files
+from lendlake.sources.tables import read_parquet, write_csv_single, write_parquet
 
 
 def applications_batch_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +24,40 @@ def applications_batch_etl(spark: SparkSession, root: str) -> DataFrame:
     return jobs.applications_batch_etl(raw_applications(spark, root), out)["cleaned"]
 
 
+def _written(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as Parquet into a new run folder and read back."""
+    path = f"{run_dir(frame.sparkSession, name)}/{name}"
+    write_parquet(frame, path)
+    return read_parquet(frame.sparkSession, path)
+
+
+def dm_region(spark: SparkSession, root: str) -> DataFrame:
+    """The regional mart, written and read back."""
+    return _written(applications.dm_region(spark, root), "dm_region")
+
+
+def dm_product_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The product and risk mart, written and read back."""
+    return _written(applications.dm_product_risk(spark, root), "dm_product_risk")
+
+
+def dm_decision_channel(spark: SparkSession, root: str) -> DataFrame:
+    """The channel and decision mart, written and read back."""
+    return _written(applications.dm_decision_channel(spark, root), "dm_decision_channel")
+
+
+def _report_written(report: DataFrame, name: str) -> DataFrame:
+    """A quality report written as one header CSV file and read back."""
+    path = f"{run_dir(report.sparkSession, name)}/{name}"
+    write_csv_single(report, path)
+    return report.sparkSession.read.option("header", True).schema("metric_name string, metric_value string").csv(path)
+
+
+def applications_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report of the applications, written and read back."""
+    return _report_written(applications.applications_quality_report(spark, root), "quality_report")
+
+
 def applications_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The de-duplicated applications layer, written and read back."""
     out = run_dir(spark, "applications_latest_version")
@@ -66,6 +101,27 @@ def messages_flatten_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.messages_flatten_job(topic_records(spark, root), out)
 
 
+def message_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """The consumer job, then the analytics job on the flat layer it wrote; returns the mart."""
+    out = run_dir(spark, "message_analytics")
+    jobs.messages_flatten_job(topic_records(spark, root), out)
+    return jobs.message_analytics_job(f"{out}/kafka_flat", out)["kafka_analytics"]
+
+
+def message_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The same two jobs; returns the quality report of the flat layer."""
+    out = run_dir(spark, "message_quality_report")
+    jobs.messages_flatten_job(topic_records(spark, root), out)
+    return jobs.message_analytics_job(f"{out}/kafka_flat", out)["kafka_quality_report"]
+
+
+def message_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The consumer job; returns the records it quarantined, whose raw values stay in the written table."""
+    out = run_dir(spark, "message_parse_quarantine")
+    jobs.messages_flatten_job(topic_records(spark, root), out)
+    return read_parquet(spark, f"{out}/kafka_quarantine").drop("json_value")
+
+
 def messages_publish_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode every application line as a message and append it to a topic landing folder."""
     out = run_dir(spark, "messages_publish_job")

@@ -75,15 +75,17 @@ MESSAGE_SCHEMA = T.StructType(
         ),
         T.StructField(
             "documents",
-            T.ArrayType(
-                T.StructType([T.StructField("type", T.StringType()), T.StructField("status", T.StringType())])
-            ),
+            # Elements stay JSON text at first: one odd element must not cost the others.
+            T.ArrayType(T.StringType()),
         ),
         T.StructField("decision_status", T.StringType()),
         T.StructField("submitted_at", T.StringType()),
     ]
 )
 
+# Fixed schema of an element of ``documents``.
+DOCUMENT_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("status", T.StringType())])
+
 # Leaves of a message and their names in the flat layer.
 FLAT_MESSAGE_FIELDS = {
     "application_id": "msg.application_id",

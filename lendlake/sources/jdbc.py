@@ -10,13 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column types for the created table: text as VARCHAR, the unsigned 32-bit
-# duration as BIGINT.
-CALL_TABLE_COLUMN_TYPES = (
-    "call_id VARCHAR(64), call_time VARCHAR(64), client_id VARCHAR(64), region_code VARCHAR(64), "
-    "campaign_type VARCHAR(4000), call_status VARCHAR(64), client_response VARCHAR(64), "
-    "duration_sec BIGINT, follow_up_required VARCHAR(64)"
-)
+# Only the key gets a bounded type, which databases need for a primary key;
+# the other text columns take the database's unbounded text type.
+CALL_TABLE_COLUMN_TYPES = "call_id VARCHAR(64)"
 
 
 def write_options(user: str | None = None, password: str | None = None, driver: str | None = None,

@@ -57,21 +57,6 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return read_parquet(spark, path)
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read as fewer partitions than the session can run at once.
-
-    For steps whose cost is per-value CPU (pattern checks over every column,
-    JSON parsing).  A large input already splits into many more partitions
-    than there are cores and is returned unchanged; a small one (one file of
-    one row group) would otherwise be worked by a single task, and a
-    round-robin repartition of it is cheap.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system the session can reach (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

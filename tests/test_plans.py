@@ -48,7 +48,10 @@ def query_functions():
 @pytest.mark.parametrize("name", MESSAGE_QUERIES)
 def test_each_message_is_parsed_once(spark, sf0001, name):
     plan = optimized(getattr(messages, name)(spark, sf0001))
-    assert plan.count("from_json(") == 1, name
+    # Elements of the documents are parsed one by one, once each.
+    of_documents = plan.count("from_json(StructField(type,")
+    assert of_documents <= 1, name
+    assert plan.count("from_json(") - of_documents == 1, name
 
 
 @pytest.mark.parametrize("name,fn", list(query_functions()))
