@@ -27,7 +27,8 @@ class WordIds(dict):
     """Ids of words that stand after a space, as little-endian unsigned 32-bit integers.
 
     :meth:`learn` encodes the words that are new together, parted by a
-    vertical bar, which is one token and never merges with its neighbours.
+    vertical bar, which is one token and never merges with its neighbours. A
+    full stop or comma after letters is a token of its own as well.
     The memory is emptied when it is full.
     """
 
@@ -41,6 +42,7 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bar = self.encode_alone(self.BAR)
+        self.stops = {stop: self.encode_alone(stop) for stop in ".,"}
 
     def encode_alone(self, text: str) -> bytes:
         """The ids of a text by the tokenizer itself, without added special tokens."""
@@ -51,7 +53,9 @@ class WordIds(dict):
         if len(self) >= MAX_WORDS:
             self.clear()
         new = [word for word in set(words) if word not in self]
-        plain = [word for word in new if "|" not in word]
+        stopped = [word for word in new if word[-1:] in self.stops and word[:-1].isalpha()]
+        single = set(new).difference(stopped).union(word[:-1] for word in stopped if word[:-1] not in self)
+        plain = [word for word in single if "|" not in word]
         if plain:
             ids = np.frombuffer(self.encode_alone(" " + " | ".join(plain)), "<u4")
             bars = np.flatnonzero(ids == np.frombuffer(self.bar, "<u4")[0]).tolist()
@@ -59,9 +63,11 @@ class WordIds(dict):
                 held = ids.tobytes()
                 for word, start, end in zip(plain, [-1, *bars], [*bars, len(ids)], strict=True):
                     self[word] = held[4 * start + 4 : 4 * end]
-        for word in new:
+        for word in single:
             if word not in self:
                 self[word] = self.encode_alone(" " + word)
+        for word in stopped:
+            self[word] = self[word[:-1]] + self.stops[word[-1]]
 
 
 class ByteBpe:
