@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
@@ -23,6 +24,11 @@ def tokenizer_text(path: str | None, name: str) -> str:
         return file.read()
 
 
+def _only_letters(word: str) -> bool:
+    """Whether a word consists of letters, also after a tokenizer has normalised it and put it in lower case."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordIds(dict):
     """Ids of words that stand after a space, as little-endian unsigned 32-bit integers.
 
@@ -53,7 +59,7 @@ class WordIds(dict):
         if len(self) >= MAX_WORDS:
             self.clear()
         new = [word for word in set(words) if word not in self]
-        stopped = [word for word in new if word[-1:] in self.stops and word[:-1].isalpha()]
+        stopped = [word for word in new if word[-1:] in self.stops and _only_letters(word[:-1])]
         single = set(new).difference(stopped).union(word[:-1] for word in stopped if word[:-1] not in self)
         plain = [word for word in single if "|" not in word]
         if plain:
