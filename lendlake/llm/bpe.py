@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.text import byte_texts
-from lendlake.llm.tokens import WordIds, tokenizer_text
+from lendlake.llm.tokens import LowerCaseWordIds, tokenizer_text
 
 # A place in 256 is a cut, so chunks have some 256 bytes on average.
 CUT_BITS = 8
@@ -49,30 +50,31 @@ class ChunkEncoder:
     """Encodes whole texts with a tokenizer that splits words at white space; ids are little-endian 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
-        self.words = WordIds(tokenizer_json)
+        self.words = LowerCaseWordIds(tokenizer_json)
         self.chunks: dict[bytes, tuple[str, bytes, str]] = {}
 
-    def _chunk(self, chunk: bytes) -> tuple[str, bytes, str]:
-        """The broken word at the start of a chunk, the ids of what follows, and the broken word at its end."""
-        found = self.chunks.get(chunk)
-        if found is None:
-            if len(self.chunks) >= MAX_CHUNKS:
-                self.chunks.clear()
-            head, *whole, tail = chunk.decode("utf-8", "replace").split(" ")
-            self.words.learn(whole)
-            found = self.chunks[chunk] = (head, b"".join(map(self.words.__getitem__, whole)), tail)
-        return found
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Remembers, of every chunk with a space, the broken word at its start, the ids of what follows, and the broken word at its end."""
+        if len(self.chunks) >= MAX_CHUNKS:
+            self.chunks.clear()
+        new = {chunk: chunk.decode("utf-8", "replace").split(" ") for chunk in chunks if chunk not in self.chunks and b" " in chunk}
+        self.words.learn(chain.from_iterable(words[1:-1] for words in new.values()))
+        for chunk, (head, *whole, tail) in new.items():
+            self.chunks[chunk] = (head, b"".join(map(self.words.__getitem__, whole)), tail)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text."""
+        text = text.replace(b"\n", b" ")
+        ends = chunk_ends(text)
+        chunks = [text[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        self._learn(chunks)
         parts: list[str | bytes] = []
-        start, broken = 0, ""
-        for end in chunk_ends(text):
-            chunk, start = text[start:end], end
+        broken = ""
+        for chunk in chunks:
             if b" " not in chunk:
                 broken += chunk.decode("utf-8", "replace")
                 continue
-            head, middle, tail = self._chunk(chunk)
+            head, middle, tail = self.chunks[chunk]
             parts += [broken + head, middle]
             broken = tail
         parts.append(broken)

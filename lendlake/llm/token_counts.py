@@ -31,7 +31,7 @@ class TokenTree:
         self.leaves = [first, *(" " + unit for unit in rest)]
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         encoder.words.learn(rest)
-        counts = [len(encoder.words.encode_alone(first)) // 4, *(len(encoder.words[unit]) // 4 for unit in rest)]
+        counts = [len(encoder.encode(first)) // 4, *(len(encoder.words[unit]) // 4 for unit in rest)]
         spare = [0] * (self.size - len(self.leaves))
         self.tokens = [0] * self.size + counts + spare
         self.characters = [0] * self.size + list(map(len, self.leaves)) + spare

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_model, quality_rules, token_counts, tokens, tool_calls
 
@@ -107,10 +108,10 @@ def test_similar_sets_share_a_signature():
 
 
 def test_packing_places_every_token_once(docs, texts):
-    encoder = tokens.ByteBpe(tokens.tokenizer_text(None, "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_str(tokens.tokenizer_text(None, "byte_bpe_50k.json"))
     pieces = packing.pack_documents(docs).toPandas()
     for at, own in pieces.sort_values("start").groupby("doc_id"):
-        ids = np.array([*encoder.words.tokenizer.encode(texts[at] or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+        ids = np.array([*tokenizer.encode(texts[at] or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
         assert b"".join(own["ids"]) == ids and zlib.crc32(ids) and set(own["doc_tokens"]) == {len(ids) // 4}
     assert set(pieces["doc_id"]) == set(texts)
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
@@ -118,15 +119,27 @@ def test_packing_places_every_token_once(docs, texts):
 
 
 def test_chunked_encoding_equals_the_tokenizer(docs, texts):
-    encoder = bpe.ChunkEncoder(tokens.tokenizer_text(None, "word_bpe_49k.json"))
-    tokenizer = encoder.words.tokenizer
+    tokenizer = Tokenizer.from_str(tokens.tokenizer_text(None, "word_bpe_49k.json"))
     for row in bpe.encode_documents(docs).collect():
         ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_fast_encoders_equal_their_tokenizers():
+    draw = random.Random(5)
+    letters = [*" \n\t.,'|sStdmlrve<>/w&*ABéÉßIİΣσ1²\u0301\x00\x1c日🙂", "<|endoftext|>", "</w>", "  ", "ing"]
+    texts = ["", "a" * 50_000, " " * 50_000, *("".join(draw.choices(letters, k=draw.randint(1, 60))) for _ in range(4000))]
+    for name, encoder in (("byte_bpe_50k.json", tokens.ByteBpe), ("word_bpe_49k.json", bpe.ChunkEncoder)):
+        vocabulary = tokens.tokenizer_text(None, name)
+        encode, tokenizer = encoder(vocabulary).encode, Tokenizer.from_str(vocabulary)
+        for text in texts:
+            ids = encode(text.encode() if encoder is bpe.ChunkEncoder else text)
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_trees_follow_edits():
-    encoder, draw = tokens.ByteBpe(tokens.tokenizer_text(None, "byte_bpe_50k.json")), random.Random(3)
+    vocabulary, draw = tokens.tokenizer_text(None, "byte_bpe_50k.json"), random.Random(3)
+    encoder, tokenizer = tokens.ByteBpe(vocabulary), Tokenizer.from_str(vocabulary)
     letters = [" ", " ", "\n", "a", "bc", ".", "\t", "'s", "1", "é"]
     for _ in range(500):
         text = "".join(draw.choices(letters, k=draw.randint(0, 30)))
@@ -136,7 +149,7 @@ def test_token_trees_follow_edits():
             end, new = draw.randint(start, len(text)), "".join(draw.choices(letters, k=draw.randint(0, 4)))
             text = text[:start] + new + text[end:]
             tree.replace(start, end, new)
-            assert tree.total == len(encoder.words.tokenizer.encode(text, add_special_tokens=False).ids)
+            assert tree.total == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def test_personal_data_is_found_and_replaced(docs):
