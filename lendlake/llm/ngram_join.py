@@ -46,6 +46,8 @@ SKETCH_BITS = 512
 # Nodes of a bucket are compared in these ranges of distance, one after the
 # other; the last ones exceed any bucket.
 REACHES = [(1, 2), *((2 * 8**step, 16 * 8**step) for step in range(14))]
+# Places of a bucket that one join key holds, at least while the distances are smaller.
+BLOCK_PLACES = 1024
 _BASE = pow(0x9E3779B97F4A7C15, 1, 1 << 64)
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _IS_BREAK = np.zeros(256, bool)
@@ -135,12 +137,17 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
-    """Parity of the elements in each of 512 cells: two sets differ in at least as many elements as their sketches in bits."""
-    cells = np.bincount((elements & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+def sketch(elements: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Parity of the elements in each of ``bits`` cells: two sets differ in at least as many elements as their sketches in bits."""
+    cells = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def fine_sketch(elements: np.ndarray) -> np.ndarray:
+    """A sketch with a cell for each element at least, in number a power of two."""
+    return sketch(elements, max(SKETCH_BITS, 1 << (len(elements) - 1).bit_length()))
+
+
 class NgramJoin:
     """One join of a table of documents with itself; intermediate tables lie in a run folder."""
 
@@ -188,7 +195,7 @@ class NgramJoin:
         return written(shared.select("signature", "node").distinct().withColumn("place", place), self.folder, "buckets")
 
     def members(self, nodes: DataFrame, profiles: DataFrame) -> DataFrame:
-        """``(node, size, sketch, elements)`` of the given nodes, from one document each."""
+        """``(node, size, sketch, fine, elements)`` of the given nodes, from one document each."""
         words = self.words
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,13 +207,14 @@ class NgramJoin:
                         pa.array([set_hash(x) for x in sets], pa.int64()),
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array([sketch(x) for x in sets], pa.list_(pa.int64())),
+                        pa.array([fine_sketch(x) for x in sets], pa.list_(pa.int64())),
                         pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["node", "size", "sketch", "elements"])
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "size", "sketch", "fine", "elements"])
 
         holders = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         texts = self.docs.join(holders.select("doc_id"), "doc_id", "left_semi").select("text")
-        schema = "node long, size long, sketch array<long>, elements array<long>"
+        schema = "node long, size long, sketch array<long>, fine array<long>, elements array<long>"
         return written(texts.mapInArrow(run, schema), self.folder, "members")
 
     def _may_link(self) -> F.Column:
@@ -216,8 +224,27 @@ class NgramJoin:
         sizes = 100 * F.least("size_a", "size_b") >= self.percent * F.greatest("size_a", "size_b")
         return sizes & ((100 + self.percent) * apart <= (100 - self.percent) * both)
 
+    def _finely_near(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs whose fine sketches allow a link. A sketch of twice the cells is folded to the other's number of them."""
+        sides = [_side(members, name, "node", "size", "fine").withColumnRenamed(f"node_{name}", name) for name in "ab"]
+        cells = F.least(F.size("fine_a"), F.size("fine_b"))
+
+        def folded(name: str) -> F.Column:
+            halves = F.slice(name, 1, cells), F.slice(name, cells + 1, cells)
+            return F.when(F.size(name) == cells, F.col(name)).otherwise(F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+        bits = F.zip_with(folded("fine_a"), folded("fine_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        apart = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
+        near = (100 + self.percent) * apart <= (100 - self.percent) * (F.col("size_a") + F.col("size_b"))
+        comparable = F.greatest(F.size("fine_a"), F.size("fine_b")) <= 2 * cells
+        found = pairs.join(sides[0], "a").join(sides[1], "b").where(~comparable | near).select("a", "b")
+        return written(found, self.folder, "near")
+
     def linked(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar enough."""
+        pairs = self._finely_near(pairs, members)
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        members = members.join(needed, "node", "left_semi")
         sets = [_side(members, name, "node", "size", "elements").withColumnRenamed(f"node_{name}", name) for name in "ab"]
         shared = F.size(F.array_intersect("elements_a", "elements_b"))
         similar = (100 + self.percent) * shared >= self.percent * (F.col("size_a") + F.col("size_b"))
@@ -254,10 +281,13 @@ class NgramJoin:
 
     def _pairs_within(self, buckets: DataFrame, reach: int, until: int) -> DataFrame:
         """Pairs of different components that lie ``reach`` to ``until - 1`` places apart in a bucket and may link."""
-        block = F.floor(F.col("place") / reach)
+        span = min(until, max(reach, BLOCK_PLACES))
+        block = F.floor(F.col("place") / span)
         columns = ("node", "place", "component", "size", "sketch")
-        later = F.explode(F.sequence(block + 1, block + until // reach))
-        left = _side(buckets, "a", *columns, signature=F.col("signature"), block=later)
+        furthest = F.least(block + -(-(until - 1) // span), F.floor(F.col("last") / span))
+        later = F.explode(F.sequence(block + reach // span, furthest))
+        has_later = buckets.where(F.col("place") + reach <= F.col("last"))
+        left = _side(has_later, "a", *columns, signature=F.col("signature"), block=later)
         right = _side(buckets, "b", *columns, signature=F.col("signature"), block=block)
         near = (F.col("place_b") - F.col("place_a")).between(reach, until - 1) & (F.col("component_a") != F.col("component_b"))
         both = (left["signature"] == right["signature"]) & (left["block"] == right["block"])
@@ -265,15 +295,15 @@ class NgramJoin:
         return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
     def _unsettled(self, buckets: DataFrame, members: DataFrame, labels: DataFrame | None, reach: int) -> DataFrame:
-        """Rows of the buckets that hold several components and nodes at least ``reach`` places apart."""
+        """Rows of the buckets that hold several components and nodes at least ``reach`` places apart, with the last place."""
         rows = buckets.select("signature", "node", "place")
         if labels is None:
             rows = rows.withColumn("component", F.col("node"))
         else:
             rows = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         spread = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
-        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.col("last") > reach)).select("signature")
-        rows = rows.join(open_buckets, "signature", "left_semi").join(members.select("node", "size", "sketch"), "node")
+        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.col("last") > reach)).select("signature", "last")
+        rows = rows.join(open_buckets, "signature").join(members.select("node", "size", "sketch"), "node")
         return written(rows, self.folder, "buckets")
 
 
