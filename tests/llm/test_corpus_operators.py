@@ -161,6 +161,16 @@ def test_personal_data_is_found_and_replaced(docs):
     assert clean.count() == docs.count()
 
 
+def test_card_numbers_are_found_beside_other_digits():
+    """The card numbers are made up for the test."""
+    detector, card = pii.Detector({}, {}), "4111 1111 1111 1111"
+    for text in (f"{card} 123", f"{card} 12/27", f"77 {card}", f"{card} {card}", "4111111111111111 5500005555555559", f"{card} " + "7 " * 400):
+        clean = pii.redacted(text, detector.spans(text))
+        assert clean.startswith(("[card]", "77 [card]")) and "1111" not in clean and "5555" not in clean, text
+    numbers = " ".join(str(at) for at in range(10, 99))
+    assert not detector.spans(numbers) and any(span.kind == 2 for span in pii.candidates(numbers))
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(60, 24))
