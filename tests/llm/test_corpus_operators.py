@@ -171,6 +171,20 @@ def test_card_numbers_are_found_beside_other_digits():
     assert not detector.spans(numbers) and any(span.kind == 2 for span in pii.candidates(numbers))
 
 
+def test_phone_numbers_without_a_plus_sign_are_found(spark):
+    """The phone numbers are made up for the test."""
+    draw, rows = random.Random(4), []
+    for at in range(600):
+        area, line = draw.randint(200, 999), draw.randint(1000, 9999)
+        other = draw.choice([f"on 20{at % 90 + 10}-0{at % 9 + 1}-1{at % 10}", f"worth {at % 90 + 10} {area} {draw.randint(100, 999)}", f"order {area}{line}{area}"])
+        rows.append((at, f"alpha {'+1 ' if at % 3 == 0 else ''}({area}) 555-{line} beta {other} gamma"))
+    detector = pii.fit_detector(spark.createDataFrame(rows, "doc_id long, text string"))
+    for text in ("Call (361) 555-8283 now", "alpha (361) 555-8283 beta", "tel 361-555-8283"):
+        assert "8283" not in pii.redacted(text, detector.spans(text)), text
+    for text in ("on 2024-03-14 we met", "worth 12 345 678 in all", "order 3615558283 came"):
+        assert not detector.spans(text), text
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(60, 24))
