@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from lendlake.llm.boosted_trees import fit_trees
 from lendlake.llm.components import written
 from lendlake.llm.quality_rules import duplicate_line_count, shout_count, symbol_count, words_of, written_lines
+from lendlake.llm.samples import hashed_sample
 from lendlake.session import run_dir
 
-#: Labelled documents that the model is fitted on, at most.
+#: Labelled documents that the model is fitted on, at most; they are drawn from the whole table.
 SAMPLE_ROWS = 20_000
 PENALTY = 0.002
 GOOD = 0.7
@@ -130,7 +131,8 @@ def scored_documents(docs: DataFrame, labels: DataFrame, label_col: str = "quali
     folder = run_dir(docs.sparkSession, "quality-model")
     statistics = written(text_statistics(docs), folder, "statistics")
     known = labels.select("doc_id", F.col(label_col).alias("label")).where(F.col("label").isin(0, 1) & ~held_out)
-    sample = statistics.join(known, "doc_id").select("label", *STATISTICS).limit(SAMPLE_ROWS).toPandas()
+    labelled = written(statistics.join(known, "doc_id"), folder, "labelled")
+    sample = hashed_sample(labelled, ["doc_id"], SAMPLE_ROWS).select("label", *STATISTICS).toPandas()
     model = fit_rules(sample[list(STATISTICS)].to_numpy(float), sample["label"].to_numpy(float))
     score = model.score()
     return statistics.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_model, quality_rules, token_counts, tokens, tool_calls
+from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_model, quality_rules, samples, token_counts, tokens, tool_calls
 
 SHARED = "This passage of more than forty characters is in many documents."
 WORDS = ("alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon").split()
@@ -185,6 +185,23 @@ def test_phone_numbers_without_a_plus_sign_are_found(spark):
         assert not detector.spans(text), text
 
 
+def test_samples_come_from_the_whole_table(spark):
+    """The phone numbers are made up for the test."""
+    table = spark.range(0, 12_000, numPartitions=3).selectExpr("id AS doc_id", "if(id < 8000, 'alpha 10.0.0.30', concat('alpha +1 (361) 555-', 1000 + id % 9000)) AS text")
+    drawn = [r.doc_id for r in samples.hashed_sample(table, ["doc_id"], 900).collect()]
+    assert len(set(drawn)) == 900 and 200 < sum(at >= 8000 for at in drawn) < 400
+    assert drawn == [r.doc_id for r in samples.hashed_sample(table.repartition(7), ["doc_id"], 900).collect()]
+    assert samples.hashed_sample(table, ["doc_id"], 20_000).count() == 12_000 and samples.hashed_sample(table.limit(0), ["doc_id"], 9).isEmpty()
+    assert 3 in pii.fit_detector(table).trees
+
+
+def test_quality_model_learns_from_labels_stored_by_class(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "SAMPLE_ROWS", 100)
+    table = spark.createDataFrame([(at, "### &&& " * 30 if at < 300 else " ".join(WORDS), int(at >= 300)) for at in range(600)], "doc_id long, text string, quality int").coalesce(1)
+    scored = quality_model.scored_documents(table.drop("quality"), table.drop("text")).join(table, "doc_id")
+    assert scored.where("predicted != quality").isEmpty()
+
+
 def test_similar_vectors_match_brute_force(spark):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(60, 24))
