@@ -31,9 +31,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_root: str) -> D
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Keeps one document of each group of near copies, that with the smallest id."""
-    groups = ngram_join.near_copy_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near copies, that with the smallest id; documents without an id stay as they are."""
+    groups = ngram_join.near_copy_components(docs.where("doc_id IS NOT NULL"))
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lendlake.llm import bpe, embedding_dedup, line_dedup, ngram_join, packing, pii, quality_model, quality_rules, samples, token_counts, tokens, tool_calls
 
 SHARED = "This passage of more than forty characters is in many documents."
@@ -96,6 +97,13 @@ def test_ngram_join_finds_every_link(docs, texts):
     assert ngram_join.near_copy_components(docs.limit(0)).isEmpty()
 
 
+def test_documents_without_an_id_pass_the_near_copy_stage(spark):
+    text = " ".join(WORDS)
+    rows = [(1, text), (2, text), (None, text), (None, "another text"), (None, None)]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_similar_sets_share_a_signature():
     draw = np.random.default_rng(1)
     for size in [*range(4, 60), 200, 999]:
