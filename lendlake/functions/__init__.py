@@ -14,6 +14,7 @@ from lendlake.functions.rules import (
     approved_amount_rule,
     call_response_rule,
     decision_flag,
+    person_digits,
     person_number,
     risk_band,
     rounded_percent,
@@ -31,6 +32,7 @@ __all__ = [
     "parse_plain_timestamp",
     "parse_truncated_int",
     "parse_uint32",
+    "person_digits",
     "person_number",
     "risk_band",
     "rounded_percent",

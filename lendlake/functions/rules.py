@@ -70,6 +70,11 @@ def round2(value: str | Column) -> Column:
     return F.round(_col(value), 2)
 
 
+def person_digits(customer_id: str | Column, prefix: str) -> Column:
+    """Digits of a person, without leading zeros, from an id of the exact form ``<prefix><digits>``; NULL otherwise."""
+    return F.nullif(F.regexp_extract(_col(customer_id), "^" + prefix + "0*([0-9]+)\\z", 1), F.lit(""))
+
+
 def person_number(customer_id: str | Column, prefix: str) -> Column:
     """Number of a person from an id of the exact form ``<prefix><digits>``; NULL otherwise."""
     c = _col(customer_id)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.functions.rules import ANSWERED, person_number, rounded_percent
+from lendlake.functions.rules import ANSWERED, person_digits, person_number, rounded_percent
 from lendlake.operators.calls import with_call_ts
 
 CUSTOMER_PREFIX = "cust_"
@@ -44,13 +44,13 @@ def campaign_conversion(keyed_calls: DataFrame, typed_applications: DataFrame,
     calls = (
         with_call_ts(keyed_calls)
         .where((F.col("call_status") == ANSWERED) & F.col("call_ts").isNotNull())
-        .withColumn("person", person_number("client_id", CLIENT_PREFIX))
+        .withColumn("person", person_digits("client_id", CLIENT_PREFIX))
         .where(F.col("person").isNotNull())
         .select("call_id", "campaign_type", "person", "call_ts")
     )
     app_days = (
         typed_applications.where(F.col("event_ts").isNotNull())
-        .withColumn("person", person_number("customer_id", CUSTOMER_PREFIX))
+        .withColumn("person", person_digits("customer_id", CUSTOMER_PREFIX))
         .where(F.col("person").isNotNull())
         .groupBy("person", _day("event_ts").alias("day"))
         .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))

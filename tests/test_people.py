@@ -96,3 +96,15 @@ def test_repeat_applications_edges(spark):
         ("a3", at(0), 30 * DAY),
         ("b2", at(10), 30),
     ]
+
+
+def test_conversion_takes_person_numbers_of_any_length(spark):
+    # Made-up ids for the test.
+    number = "9" * 40
+    calls = [("c1", f"client_00{number}"), ("c2", f"client_{number}1"), ("c3", "client_000")]
+    keyed = spark.createDataFrame(
+        [(call, at(0).strftime("%Y-%m-%dT%H:%M:%SZ"), client, "deposit", "answered") for call, client in calls],
+        "call_id string, call_time string, client_id string, campaign_type string, call_status string",
+    )
+    typed = spark.createDataFrame([(f"cust_{number}", at(60)), ("cust_0", at(60))], "customer_id string, event_ts timestamp")
+    assert [(r.answered_calls, r.converted_calls) for r in campaign_conversion(keyed, typed).collect()] == [(3, 2)]
