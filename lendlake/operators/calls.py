@@ -76,18 +76,16 @@ def classified_call_lines(raw: DataFrame) -> DataFrame:
     two or more distinct lines is a key conflict.  The conflict test joins
     per-id version counts (one row per id, combined map-side) back to the
     lines on ``call_id``; adaptive execution splits a skewed id's partition.
+    Lines with a reason of their own stay out of the join, or those with a
+    NULL ``call_id`` would all meet in one task.
     """
     lines = distinct_call_lines(raw)
-    versions = (
-        lines.where(F.col("reason").isNull()).groupBy("call_id").agg(F.count(F.lit(1)).alias("versions"))
-    )
-    return lines.join(versions, "call_id", "left").select(
-        *CALL_COLUMNS,
-        "lines_count",
-        F.coalesce(
-            F.col("reason"), F.when(F.col("versions") > 1, F.lit(KEY_CONFLICT))
-        ).alias("reason"),
+    loadable = lines.where(F.col("reason").isNull())
+    versions = loadable.groupBy("call_id").agg(F.count(F.lit(1)).alias("versions"))
+    tested = loadable.join(versions, "call_id", "left").select(
+        *CALL_COLUMNS, "lines_count", F.when(F.col("versions") > 1, F.lit(KEY_CONFLICT)).alias("reason")
     )
+    return tested.unionByName(lines.where(F.col("reason").isNotNull()))
 
 
 def keyed_from_classified(classified: DataFrame) -> DataFrame:

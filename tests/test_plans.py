@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from lendlake.operators import calls as call_ops
 from lendlake.operators import messages as msg_ops
 from lendlake.plans import applications, calls, messages
 from lendlake.plans.inputs import topic_records
@@ -116,3 +117,15 @@ def test_latest_version_and_worklist_use_aggregations_not_windows(spark, sf0001)
         plan = physical(df)
         assert "Window" not in plan
         assert any(kind in plan for kind in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
+
+
+def test_rejected_call_lines_stay_out_of_the_conflict_join(spark):
+    # Made-up call lines for the test.
+    ids = [None, None, "a", "a", "b"]
+    rows = [(key, *[str(at)] * (len(call_ops.CALL_COLUMNS) - 1)) for at, key in enumerate(ids)]
+    columns = ["call_id", *(c for c in call_ops.CALL_COLUMNS if c != "call_id")]
+    found = call_ops.classified_call_lines(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
+    reasons = sorted((r.call_id or "", r.reason or "") for r in found.collect())
+    assert reasons == [("", call_ops.NULL_CALL_ID)] * 2 + [("a", call_ops.KEY_CONFLICT)] * 2 + [("b", "")]
+    plan = optimized(found)
+    assert plan.startswith("Union") and plan.count("Join") == 1
