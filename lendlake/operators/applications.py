@@ -78,6 +78,47 @@ def type_applications_once(raw: DataFrame, columns: list[str], extra: dict[str,
     return raw.select(F.inline(F.array(F.struct(*fields))))
 
 
+# ---------------------------------------------------------------- curated layer
+
+# Codes a curated line may carry, as they are spelled there.
+APPLICATION_VOCABULARIES = {
+    "region_code": ["DE-NW", "DE-SN", "FR-ARA", "ES-CT", "IT-LOM", "PL-MA", "NL-ZH", "AT-9"],
+    "product_type": ["cash_loan", "credit_card", "mortgage", "car_loan", "business_loan"],
+    "risk_level": ["low", "medium", "high"],
+    "decision_status": [APPROVED, REJECTED, MANUAL_REVIEW],
+    "channel": ["mobile", "web", "branch", "call_center", "partner"],
+}
+CURATED_COLUMNS = ["application_id", "event_ts", *(c for c in APPLICATION_COLUMNS if c not in ("application_id", "event_time"))]
+
+
+def curated_value(column: str) -> Column:
+    """A typed value as the curated layer spells it: ids and codes without surrounding spaces and in one case, blank ones NULL."""
+    if column == "event_ts" or column in [*AMOUNT_COLUMNS, *WHOLE_NUMBER_COLUMNS, "employee_review_flag"]:
+        return typed_application_columns()[column]
+    text = F.nullif(F.trim(column), F.lit(""))
+    return F.upper(text) if column == "region_code" else F.lower(text)
+
+
+def curation_reasons(line: str) -> Column:
+    """Every reason to reject a curated line, given as a struct; an empty array for a line to accept."""
+
+    def reason(name: str, when: Column) -> Column:
+        return F.when(when, F.lit(name))
+
+    found = [reason(f"null_{key}", F.col(f"{line}.{key}").isNull()) for key in ("application_id", "customer_id")]
+    found += [reason(f"negative_{c}", F.col(f"{line}.{c}") < 0) for c in AMOUNT_COLUMNS]
+    found.append(reason("score_out_of_range", score_out_of_range(f"{line}.credit_score")))
+    found += [reason(f"unknown_{c}", ~F.col(f"{line}.{c}").isin(codes)) for c, codes in APPLICATION_VOCABULARIES.items()]
+    return F.array_compact(F.array(*found))
+
+
+def curated_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines with their curated values in ``line`` and all ``reasons`` to reject them, from one pass."""
+    line = F.struct(*(curated_value(c).alias(c) for c in CURATED_COLUMNS))
+    typed = raw.select(*APPLICATION_COLUMNS, F.explode(F.array(line)).alias("line"))
+    return typed.select("*", F.explode(F.array(curation_reasons("line"))).alias("reasons"))
+
+
 # ---------------------------------------------------------------- marts
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.functions.parsing import parse_iso_z_timestamp, whole_seconds_between
-from lendlake.schemas import DOCUMENT_SCHEMA, FLAT_MESSAGE_FIELDS, MESSAGE_SCHEMA
+from lendlake.schemas import DOCUMENT_FIELDS, FLAT_MESSAGE_FIELDS, MESSAGE_SCHEMA
+from lendlake.session import keep_last_of_repeated_keys
 
 NOT_JSON = "not_json"
 NO_DOCUMENTS = "no_documents"
@@ -43,10 +44,15 @@ STRING_FIELDS = [
 ]
 WHOLE_NUMBER_FIELDS = ["loan.amount", "loan.term_months", "scoring.score"]
 
+VERIFIED = "verified"
+PASSPORT = "passport"
+INCOME_PROOFS = ["payslip", "income_statement"]
+
 # Record columns kept next to the parsed message.
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ID_SCHEMA = T.StructType([T.StructField("application_id", T.StringType())])
 
 
 def decode_values(records: DataFrame) -> DataFrame:
@@ -55,32 +61,42 @@ def decode_values(records: DataFrame) -> DataFrame:
     return records.select(*keep, F.col("value").cast("string").alias("json_value"))
 
 
-def parse_messages(records: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
-    """Decoded records with the message parsed into ``msg``, NULL when the value is not one JSON object.
+def with_json_object(frame: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
+    """Adds column ``name``: the JSON object that ``text`` holds, NULL when the text is not exactly one object.
 
-    The value is read as the only element of an array, since a parser that
-    expects an object stops at its end and passes over trailing text.
+    A parser that expects an object stops at its end and passes over
+    whatever follows. The text is therefore read as the first of two elements
+    of an array, the second being an object with the text's own hash: text
+    that ends the array early, or brings elements of its own, never has that
+    second element. ``schema`` must have a text field ``application_id``.
 
-    The parsed struct is produced by a one-element ``explode``: the optimizer
+    The parsed value is produced by a one-element ``explode``: the optimizer
     prunes and copies a ``from_json`` into every expression that reads one
     of its fields, which would parse a message once per field used; behind a
     generator it is one value that all later expressions share.
     """
-    decoded = decode_values(records)
-    values = F.from_json(F.concat(F.lit("["), "json_value", F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    parsed = decoded.select(*decoded.columns, F.explode(F.array(values)).alias("values"))
-    return parsed.select(*decoded.columns, F.when(F.size("values") == 1, F.col("values")[0]).alias("msg"))
+    keep_last_of_repeated_keys(frame.sparkSession)
+    end = F.xxhash64(text).cast("string")
+    array = F.concat(F.lit("["), text, F.lit(',{"application_id":"'), end, F.lit('"}]'))
+    values = F.from_json(array, T.ArrayType(schema), STRICT_JSON)
+    parsed = frame.select("*", F.explode(F.array(F.struct(values.alias("values"), end.alias("end")))).alias(name))
+    whole = (F.size(f"{name}.values") == 2) & (F.col(f"{name}.values")[1]["application_id"] == F.col(f"{name}.end"))
+    return parsed.withColumn(name, F.when(whole, F.col(f"{name}.values")[0]))
+
+
+def parse_messages(records: DataFrame) -> DataFrame:
+    """Decoded records with the message parsed into ``msg``, NULL when the value is not one JSON object."""
+    return with_json_object(decode_values(records), "json_value", MESSAGE_SCHEMA, "msg")
 
 
 def parsed_documents() -> Column:
-    """The elements of ``msg.documents``, each parsed by itself; an element that is no object has NULL fields."""
-    return F.transform("msg.documents", lambda document: F.from_json(document, DOCUMENT_SCHEMA, STRICT_JSON))
+    """Type and status of the elements of ``msg.documents``; an element that is no object, text included, has NULL fields."""
 
+    def fields(document: Column) -> Column:
+        is_object = F.schema_of_variant(document).startswith("OBJECT")
+        return F.struct(*(F.when(is_object, F.try_variant_get(document, f"$.{name}", "string")).alias(name) for name in DOCUMENT_FIELDS))
 
-def is_json_object(text: str | Column = "json_value") -> Column:
-    """True when the text is a well-formed JSON object."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(c).isNotNull()
+    return F.transform("msg.documents", fields)
 
 
 def flatten_messages(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -189,7 +205,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     from it without re-parsing.  Findings are counted with the least
     (partition, offset) as an example, in one aggregation.
     """
-    decoded = decode_values(records).where(is_json_object("json_value"))
+    decoded = with_json_object(decode_values(records), "json_value", ID_SCHEMA, "msg").where(F.col("msg").isNotNull())
     keyed = decoded.select(
         "partition",
         "offset",
@@ -233,16 +249,9 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
-# Message schema with documents read as an array of any JSON values, to count elements.
-MESSAGE_SCHEMA_ANY_DOCUMENTS = T.StructType(
-    [f for f in MESSAGE_SCHEMA.fields if f.name != "documents"]
-    + [T.StructField("documents", T.ArrayType(T.StringType()))]
-)
-
-
 def latest_per_application(records: DataFrame) -> DataFrame:
     """Current message per application id: the latest append time, ties to partition then offset."""
-    parsed = parse_messages(records, MESSAGE_SCHEMA_ANY_DOCUMENTS).where(F.col("msg.application_id").isNotNull())
+    parsed = parse_messages(records).where(F.col("msg.application_id").isNotNull())
     docs = F.col("msg.documents")
     latest = F.max(
         F.struct(
@@ -274,6 +283,33 @@ def latest_per_application(records: DataFrame) -> DataFrame:
     )
 
 
+def document_completeness(parsed: DataFrame) -> DataFrame:
+    """Whether the latest message of each application carries a verified passport and a verified proof of income."""
+
+    def has_verified(*kinds: str) -> Column:
+        found = F.exists(parsed_documents(), lambda d: F.coalesce(d["type"].isin(*kinds) & (d["status"] == VERIFIED), F.lit(False)))
+        return F.coalesce(found, F.lit(False))
+
+    latest = F.max(
+        F.struct(
+            "timestamp",
+            "partition",
+            "offset",
+            F.col("msg.decision_status").alias("decision_status"),
+            has_verified(PASSPORT).alias("has_verified_passport"),
+            has_verified(*INCOME_PROOFS).alias("has_verified_income"),
+        )
+    )
+    return (
+        parsed.where(F.col("msg.application_id").isNotNull())
+        .groupBy(F.col("msg.application_id").alias("application_id"))
+        .agg(latest.alias("m"))
+        .select("application_id", "m.*")
+        .drop("timestamp")
+        .withColumn("is_complete", F.col("has_verified_passport") & F.col("has_verified_income"))
+    )
+
+
 def first_per_application(parsed: DataFrame) -> DataFrame:
     """First message per application id: the least append time, ties to partition then offset."""
     first = F.min(
@@ -330,12 +366,9 @@ def republished_copies(records: DataFrame) -> DataFrame:
     Records are grouped on the SHA-256 of their bytes, so the shuffle moves
     64-character digests and ids, never the (possibly large) values.
     """
-    id_schema = T.StructType([T.StructField("application_id", T.StringType())])
-    keyed = records.select(
-        F.sha2(F.col("value"), 256).alias("value_sha256"),
-        "timestamp",
-        F.from_json(F.col("value").cast("string"), id_schema)["application_id"].alias("application_id"),
-    )
+    values = records.select(F.sha2("value", 256).alias("value_sha256"), "timestamp", F.col("value").cast("string").alias("json_value"))
+    parsed = with_json_object(values, "json_value", ID_SCHEMA, "msg")
+    keyed = parsed.select("value_sha256", "timestamp", F.col("msg.application_id").alias("application_id"))
     return (
         keyed.groupBy("value_sha256")
         .agg(

@@ -359,3 +359,38 @@ SELECT t.customer_id, t.application_id, t.event_ts, p.prev AS previous_event_ts,
 FROM t JOIN p ON t.customer_id = p.customer_id AND t.event_ts = p.event_ts
 WHERE p.prev IS NOT NULL AND epoch(t.event_ts) - epoch(p.prev) <= 2592000
 """
+
+
+def _code(c: str, case: str = "lower") -> str:
+    return f"nullif({case}(trim({c})), '')"
+
+
+APPLICATIONS_CURATED_LAYER_SQL = f"""WITH {TYPED_APPLICATIONS.strip()},
+lines AS (
+  SELECT {_code('application_id')} AS application_id, event_ts, {_code('customer_id')} AS customer_id,
+    {_code('region_code', 'upper')} AS region_code, {_code('product_type')} AS product_type, requested_amount, term_months,
+    credit_score, {_code('risk_level')} AS risk_level, {_code('decision_status')} AS decision_status, approved_amount,
+    {_code('channel')} AS channel, employee_review_flag, processing_time_sec
+  FROM typed
+)
+SELECT DISTINCT * FROM lines
+WHERE application_id IS NOT NULL AND customer_id IS NOT NULL
+  AND coalesce(requested_amount >= 0, true) AND coalesce(approved_amount >= 0, true)
+  AND coalesce(credit_score BETWEEN 300 AND 850, true)
+  AND coalesce(region_code IN ('DE-NW', 'DE-SN', 'FR-ARA', 'ES-CT', 'IT-LOM', 'PL-MA', 'NL-ZH', 'AT-9'), true)
+  AND coalesce(product_type IN ('cash_loan', 'credit_card', 'mortgage', 'car_loan', 'business_loan'), true)
+  AND coalesce(risk_level IN ('low', 'medium', 'high'), true)
+  AND coalesce(decision_status IN ('approved', 'rejected', 'manual_review'), true)
+  AND coalesce(channel IN ('mobile', 'web', 'branch', 'call_center', 'partner'), true)
+"""
+
+APPLICATIONS_MARTS_STACKED_SQL = f"""
+SELECT grouping_id, region_code, product_type, risk_level, channel, decision_status, applications_count, total_requested_amount,
+  total_approved_amount, avg_requested_amount, avg_approved_amount, avg_credit_score, avg_processing_time_sec,
+  approval_rate_percent, manual_review_rate_percent, rejection_rate_percent
+FROM (
+  SELECT 1 AS grouping_id, * FROM ({DM_REGION_SQL})
+  UNION ALL BY NAME SELECT 2 AS grouping_id, * FROM ({DM_PRODUCT_RISK_SQL})
+  UNION ALL BY NAME SELECT 3 AS grouping_id, * FROM ({DM_DECISION_CHANNEL_SQL})
+)
+"""

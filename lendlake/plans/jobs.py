@@ -8,7 +8,7 @@ columns they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.rules import round2, rounded_percent
@@ -16,6 +16,7 @@ from lendlake.operators import applications as apps
 from lendlake.operators import calls as calls_ops
 from lendlake.operators import messages as msg_ops
 from lendlake.operators import quality
+from lendlake.schemas import APPLICATION_COLUMNS
 from lendlake.sources.tables import path_exists, read_parquet, write_csv_single, write_parquet
 
 # ---------------------------------------------------------------- applications
@@ -72,6 +73,13 @@ MART_COLUMNS = {
 }
 
 
+STACKED_MART_COLUMNS = [
+    "region_code", "product_type", "risk_level", "channel", "decision_status", "applications_count",
+    "total_requested_amount", "total_approved_amount", "avg_requested_amount", "avg_approved_amount", "avg_credit_score",
+    "avg_processing_time_sec", "approval_rate_percent", "manual_review_rate_percent", "rejection_rate_percent",
+]
+
+
 def split_marts(stacked: DataFrame) -> dict[str, DataFrame]:
     """Each mart's rows and columns out of the stacked grouping-sets result."""
     return {
@@ -107,6 +115,40 @@ def applications_batch_etl(raw: DataFrame, output_root: str) -> dict[str, DataFr
     return result
 
 
+def applications_curated_layer(raw: DataFrame, output_root: str) -> DataFrame:
+    """Write the curated layer (``curated``) and the rejected raw lines with all their reasons (``quarantine``).
+
+    The raw lines are read and typed once, into ``checked``, which keeps the
+    raw text of the rejected ones only; the layer has one row per distinct
+    accepted line.
+    """
+    spark = raw.sparkSession
+    root = output_root.rstrip("/")
+    accepted = F.size("reasons") == 0
+    raw_text = [F.when(~accepted, F.col(c)).alias(c) for c in APPLICATION_COLUMNS]
+    checked = apps.curated_lines(raw).select("reasons", F.when(accepted, F.col("line")).alias("line"), *raw_text)
+    write_parquet(checked, f"{root}/checked")
+    checked = read_parquet(spark, f"{root}/checked")
+    write_parquet(checked.where(accepted).select("line.*").distinct(), f"{root}/curated")
+    write_parquet(checked.where(~accepted).drop("line"), f"{root}/quarantine")
+    return read_parquet(spark, f"{root}/curated")
+
+
+def applications_marts_stacked(typed: DataFrame, output_path: str) -> DataFrame:
+    """Write the three marts as one table; ``grouping_id`` counts them from 1 in the order of :data:`MART_KEYS`."""
+    stacked = stacked_application_marts(typed)
+    numbers = {name: number for number, name in enumerate(MART_KEYS, 1)}
+    number = F.coalesce(*(F.when(F.col("gid") == _mart_bits(MART_KEYS[name]), number) for name, number in numbers.items()))
+
+    def value(column: str) -> Column:
+        holders = [number for name, number in numbers.items() if column in MART_COLUMNS[name]]
+        return F.when(F.col("grouping_id").isin(holders), F.col(column)).alias(column)
+
+    numbered = stacked.withColumn("grouping_id", number)
+    write_parquet(numbered.select("grouping_id", *map(value, STACKED_MART_COLUMNS)), output_path)
+    return read_parquet(typed.sparkSession, output_path)
+
+
 def applications_latest_version_job(raw: DataFrame, output_path: str) -> DataFrame:
     """Write the de-duplicated applications layer (one row per id) and return it."""
     write_parquet(apps.latest_versions(apps.type_applications(raw)), output_path)

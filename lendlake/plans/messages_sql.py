@@ -3,7 +3,7 @@
 ``PARSED_MESSAGES`` restates the parsing rules with DuckDB's JSON functions:
 only JSON objects parse; a whole-number field holds a JSON integer within
 int range, else NULL; a text field holds the JSON text of any non-NULL
-value; ``documents`` must be an array of objects or nulls.  ``FLAT_MESSAGES``
+value; ``documents`` must be an array, whose elements may be anything.  ``FLAT_MESSAGES``
 has one row per document.  Times of the topic are compared as UTC.
 """
 
@@ -43,10 +43,7 @@ parsed AS (
     {_text_leaf('$.scoring.risk_level')} AS risk_level,
     {_text_leaf('$.decision_status')} AS decision_status,
     {_text_leaf('$.submitted_at')} AS submitted_at,
-    CASE WHEN json_type(o, '$.documents') = 'ARRAY'
-      AND list_bool_and(list_transform(json_extract(o, '$.documents[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL')))
-      IS NOT FALSE
-      THEN json_extract(o, '$.documents[*]') END AS documents
+    CASE WHEN json_type(o, '$.documents') = 'ARRAY' THEN json_extract(o, '$.documents[*]') END AS documents
   FROM objects
 )"""
 
@@ -121,6 +118,23 @@ SELECT application_id, "partition", "offset", "timestamp", decision_status, cust
 FROM r WHERE rn = 1
 """
 
+MESSAGES_DOCUMENT_COMPLETENESS_SQL = f"""WITH {PARSED_MESSAGES},
+latest AS (
+  SELECT * FROM parsed WHERE application_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY ts_utc DESC, "partition" DESC, "offset" DESC) = 1
+),
+verified AS (
+  SELECT *, list_transform(list_filter(coalesce(documents, []), lambda d: json_type(d, '$.status') = 'VARCHAR'
+    AND json_extract_string(d, '$.status') = 'verified'), lambda d: json_extract_string(d, '$.type')) AS kinds
+  FROM latest
+)
+SELECT application_id, "partition", "offset", decision_status,
+  list_contains(kinds, 'passport') AS has_verified_passport,
+  list_has_any(kinds, ['payslip', 'income_statement']) AS has_verified_income,
+  list_contains(kinds, 'passport') AND list_has_any(kinds, ['payslip', 'income_statement']) AS is_complete
+FROM verified
+"""
+
 MESSAGES_FIRST_PER_APPLICATION_SQL = f"""WITH {PARSED_MESSAGES},
 r AS (
   SELECT *, row_number() OVER (PARTITION BY application_id ORDER BY ts_utc, "partition", "offset") AS rn

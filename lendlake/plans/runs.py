@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.applications import type_applications
 from lendlake.operators.calls import keyed_calls
-from lendlake.plans import applications, jobs
+from lendlake.operators.timelines import daily_client_sketches, distinct_clients
+from lendlake.plans import applications, jobs, timelines
 from lendlake.plans.inputs import call_reloads, raw_applications, raw_calls, topic_records
 from lendlake.session import run_dir
 from lendlake.sources.kafka import append_topic_files
@@ -64,6 +65,27 @@ def applications_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return jobs.applications_latest_version_job(raw_applications(spark, root), f"{out}/latest")
 
 
+def applications_curated_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The curated applications layer, written beside its quarantine and read back."""
+    return jobs.applications_curated_layer(raw_applications(spark, root), run_dir(spark, "applications_curated_layer"))
+
+
+def applications_marts_stacked(spark: SparkSession, root: str) -> DataFrame:
+    """The three marts stacked in one table, written and read back."""
+    out = run_dir(spark, "applications_marts_stacked")
+    return jobs.applications_marts_stacked(applications.typed(spark, root), f"{out}/marts")
+
+
+def messages_application_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history table of the applications on the topic, written and read back."""
+    return _written(timelines.messages_application_history(spark, root), "messages_application_history")
+
+
+def distinct_clients_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store one client sketch per region and day, then answer periods of 1, 7 and 30 days from the stored ones."""
+    return distinct_clients(_written(daily_client_sketches(timelines.keyed(spark, root)), "daily_client_sketches"))
+
+
 def application_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     """The cast-failure quarantine, written apart from the typed layer and read back."""
     out = run_dir(spark, "application_cast_failures")

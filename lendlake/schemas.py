@@ -75,16 +75,16 @@ MESSAGE_SCHEMA = T.StructType(
         ),
         T.StructField(
             "documents",
-            # Elements stay JSON text at first: one odd element must not cost the others.
-            T.ArrayType(T.StringType()),
+            # Elements may be anything: one odd element must not cost the others.
+            T.ArrayType(T.VariantType()),
         ),
         T.StructField("decision_status", T.StringType()),
         T.StructField("submitted_at", T.StringType()),
     ]
 )
 
-# Fixed schema of an element of ``documents``.
-DOCUMENT_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("status", T.StringType())])
+# Fields of an element of ``documents``.
+DOCUMENT_FIELDS = ["type", "status"]
 
 # Leaves of a message and their names in the flat layer.
 FLAT_MESSAGE_FIELDS = {

@@ -35,6 +35,11 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Read a JSON object that repeats a key with its last value, as most parsers do, instead of refusing it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the whole cluster shares, for streaming checkpoints and run folders.
 

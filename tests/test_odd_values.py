@@ -33,6 +33,22 @@ def test_values_that_are_not_one_json_object_are_quarantined(spark, value):
     assert [(r.is_flat, r.reason) for r in exploded.collect()] == [(False, messages.NOT_JSON)]
 
 
+@pytest.mark.parametrize("tail", ["]", "] garbage", '},{"application_id":"loan_2"}]', " garbage", "\0"])
+def test_text_after_the_object_makes_no_message_anywhere(spark, tail):
+    topic = records(spark, PASSPORT + tail, PASSPORT + tail)
+    assert messages.flat_layer(topic).isEmpty()
+    assert messages.schema_drift(topic).isEmpty()
+    assert [(r.application_id, r.copies_count) for r in messages.republished_copies(topic).collect()] == [(None, 2)]
+
+
+def test_only_objects_are_read_as_documents(spark):
+    """Made-up elements: text that looks like an object, and an object that repeats a key, whose last value counts."""
+    elements = ['"{\\"type\\":\\"passport\\"}"', "[1]", "null", '{"type":"payslip","type":"passport","status":7}']
+    value = f'{{"application_id":"loan_1","documents":[{",".join(elements)}]}}'
+    flat = messages.flat_layer(records(spark, value)).select("document_type", "document_status").collect()
+    assert sorted(map(tuple, flat), key=str) == [("passport", "7"), (None, None), (None, None), (None, None)]
+
+
 def test_half_percents_round_away_from_zero(spark):
     rates = spark.createDataFrame([(23, 160), (1, 800)], "part long, whole long").select(rounded_percent("part", "whole"))
     assert [r[0] for r in rates.collect()] == [14.38, 0.13]
