@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from lendlake.llm import (
     bpe,
     embedding_dedup,
+    filter_audit,
+    language_id,
     line_dedup,
     ngram_join,
     packing,
     pii,
     quality_model,
     quality_rules,
+    token_alignment,
     token_counts,
 )
+from lendlake.llm.components import written
+from lendlake.session import run_dir
 
 
 def _table(spark: SparkSession, data_root: str, name: str) -> DataFrame:
@@ -86,3 +91,30 @@ def document_scores(spark: SparkSession, data_root: str) -> DataFrame:
 def token_counts_after_redaction(spark: SparkSession, data_root: str) -> DataFrame:
     """Tokens per document before and after its exact personal data is replaced."""
     return token_counts.edited_token_counts(pii.redaction_edits(_table(spark, data_root, "documents")))
+
+
+def filter_orders(spark: SparkSession, data_root: str) -> DataFrame:
+    """What five text filters remove per source, in every order they can be applied in."""
+    failures = filter_audit.text_failures(_table(spark, data_root, "documents"), _table(spark, data_root, "labels"))
+    return filter_audit.audit_orders(failures, list(filter_audit.TEXT_FILTERS))
+
+
+def aligned_tokens(spark: SparkSession, data_root: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers per document, and how common those links are in the corpus."""
+    alignment = token_alignment.TokenAlignment()
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.aligned(_table(spark, data_root, "documents")).withColumn("groups", digest)
+    strength = alignment.with_link_strength(written(aligned, run_dir(spark, "token-alignment"), "aligned"))
+    n_links = F.size("links").cast("long").alias("n_links")
+    return strength.select(
+        "doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", F.col("groups").alias("groups_sha256"), "n_overlaps"
+    )
+
+
+def document_languages(spark: SparkSession, data_root: str) -> DataFrame:
+    """The language of each document by compression, learned from four fifths of those whose language is known."""
+    docs = _table(spark, data_root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.predicted_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "is_certain")
