@@ -10,12 +10,14 @@ taken away later: references (key, document), exact reference counts per key,
 and one cuckoo filter per shard of keys with the common ones. Filters support
 deletion, so a key that stops being common leaves its filter. When lines are
 looked up, the filters settle nearly all of them on the spot; only hits are
-joined with the exact counts, so false positives never drop a line.
+joined with the exact counts, so false positives never drop a line. The shards
+grow in number with the common lines. All filters together are sent to every
+task while they are small; when they are not, the lines are dealt to the filters
+by shard.
 
 Odd input: a null or empty text is one empty line; an empty table gives an
-empty result; repeated lines within a document count once; texts of any
-length and documents with extra columns are fine. Document ids are unique and
-not null.
+empty result; repeated lines within a document, and in rows that repeat its id, count
+once; texts of any length and documents with extra columns are fine.
 """
 
 from __future__ import annotations
@@ -33,11 +35,13 @@ from lendlake.session import run_dir
 
 MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
-SHARDS = 64
-# All filters together are sent to every task up to this size (about 30
-# million common lines); beyond it, lines are joined with the exact counts
-# without asking the filters first.
+# Common lines per filter, on average at most; there are LEAST_SHARDS filters or more.
+SHARD_LINES = 50_000
+LEAST_SHARDS = 64
+# All filters together are sent to every task up to this size (about 30 million common lines).
 MAX_FILTER_BYTES = 64 << 20
+# The lines of one shard are dealt to so many tasks, since one line may hold a large share of them.
+SHARD_TASKS = 16
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -64,6 +68,11 @@ class CuckooFilter:
         while not self._fill(keys, buckets):
             buckets *= 2
 
+    @classmethod
+    def of_bytes(cls, cells: bytes) -> CuckooFilter:
+        """The filter whose table is stored as ``cells``."""
+        return cls([], np.frombuffer(cells, np.uint16).reshape(-1, cls.SLOTS))
+
     def _fill(self, keys: list[bytes], buckets: int) -> bool:
         self.table = np.zeros((buckets, self.SLOTS), np.uint16)
         return all(self.insert(key) for key in keys)
@@ -128,10 +137,6 @@ def line_references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return source.mapInArrow(references, f"key binary, doc_id {source.schema['doc_id'].dataType.simpleString()}")
 
 
-def _shard(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS))
-
-
 class LineIndex:
     """Line references, exact counts and filters of a set of documents, in a folder of its own."""
 
@@ -141,6 +146,10 @@ class LineIndex:
         self.references: DataFrame | None = None
         self.counts: DataFrame | None = None
         self.filters: DataFrame | None = None
+        self.shards = LEAST_SHARDS
+
+    def _shard(self) -> F.Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.shards)).alias("shard")
 
     def _written(self, frame: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
@@ -149,7 +158,7 @@ class LineIndex:
 
     @staticmethod
     def _counted(references: DataFrame) -> DataFrame:
-        return references.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        return references.distinct().groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Adds documents whose ids the index does not hold yet."""
@@ -178,13 +187,18 @@ class LineIndex:
         before = None if self.counts is None else self.common_lines().select("key")
         self.counts = counts
         now = self.common_lines().select("key")
+        common, needed = now.count(), self.shards
+        while common > needed * SHARD_LINES:
+            needed *= 2
+        if needed > self.shards:
+            self.shards, self.filters, before = needed, None, None
         if before is None:
             changes = now.withColumn("change", F.lit(0))
         else:
             kept = now.join(before, "key", "left_semi").withColumn("change", F.lit(0))
             new = now.join(before, "key", "left_anti").withColumn("change", F.lit(1))
             changes = kept.unionByName(new).unionByName(before.join(now, "key", "left_anti").withColumn("change", F.lit(-1)))
-        changes = changes.withColumn("shard", _shard("key"))
+        changes = changes.withColumn("shard", self._shard())
         self.filters = self._written(self._updated_filters(changes), "filters")
 
     def _updated_filters(self, changes: DataFrame) -> DataFrame:
@@ -214,23 +228,47 @@ class LineIndex:
 
     def _hits(self, docs: DataFrame) -> DataFrame:
         """References of ``docs`` (doc_id, text) that the filters do not rule out."""
+        references = line_references(docs).select("key", self._shard(), "doc_id")
         size = self.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-        references = line_references(docs)
         if size > MAX_FILTER_BYTES:
-            return references
+            return self._dealt_hits(references)
         shared = self.spark.sparkContext.broadcast({row.shard: bytes(row.filter) for row in self.filters.collect()})
 
         def may_hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {
-                shard: CuckooFilter([], np.frombuffer(cells, np.uint16).reshape(-1, CuckooFilter.SLOTS))
-                for shard, cells in shared.value.items()
-            }
+            filters = {shard: CuckooFilter.of_bytes(cells) for shard, cells in shared.value.items()}
             for batch in batches:
                 rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
                 yield batch.filter(pa.array([shard in filters and key in filters[shard] for key, shard in rows], pa.bool_()))
 
-        sharded = references.select("key", _shard("key").alias("shard"), "doc_id")
-        return sharded.mapInArrow(may_hold, sharded.schema).select("key", "doc_id")
+        return references.mapInArrow(may_hold, references.schema).select("key", "doc_id")
+
+    def _dealt_hits(self, references: DataFrame) -> DataFrame:
+        """The references that the filters do not rule out, each tested by the task that holds the filter of its shard.
+
+        A filter and its references pass through a task in order, the filter
+        first, so that a task holds one filter and one batch at a time.
+        """
+        none = F.lit(None)
+        kind = references.schema["doc_id"].dataType
+        filters = self.filters.select(
+            "shard", F.explode(F.sequence(F.lit(0), F.lit(SHARD_TASKS - 1))).alias("task"), "filter", none.cast("binary").alias("key"), none.cast(kind).alias("doc_id")
+        )
+        lines = references.select(
+            "shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARD_TASKS)).cast("int").alias("task"), none.cast("binary").alias("filter"), "key", "doc_id"
+        )
+        dealt = filters.unionByName(lines).repartition("shard", "task").sortWithinPartitions("shard", "task", F.col("filter").isNull())
+
+        def may_hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            present, shard = None, None
+            for batch in batches:
+                kept = []
+                for own, cells, key in zip(*(batch.column(at).to_pylist() for at in (0, 2, 3)), strict=True):
+                    if cells is not None:
+                        present, shard = CuckooFilter.of_bytes(cells), own
+                    kept.append(cells is None and shard == own and key in present)
+                yield batch.filter(pa.array(kept, pa.bool_())).select(["key", "doc_id"])
+
+        return dealt.mapInArrow(may_hold, schema_of(references, "key", "doc_id"))
 
     def without_common_lines(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``(row, doc_id, text, n_lines, n_dropped)`` with the text left of each document; see :func:`pack_rows`."""

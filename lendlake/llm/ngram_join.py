@@ -7,13 +7,16 @@ element. Two documents link when their sets share at least ``percent`` % of
 their union.
 
 Signatures: sets that similar differ in at most ``k`` elements, where ``k``
-depends on the size. The domain of elements is cut into groups of three parts,
-in number fit for a band of sizes. Among enough groups, one differs in a single
-element at most, so two of its three parts are equal: every pair of parts of
-every group is a signature, and similar sets share one. Groups with too few
-elements say little; a set then uses as many groups more as it has of those, so
-no pair is missed. Sets near the upper end of a band also give the signatures
-of the next band.
+depends on their sizes. The domain of elements is cut into groups of three parts,
+in number fit for a band of sizes. Every pair of parts of a group is a signature,
+and it takes two differing elements to change all three of a group, so among
+more than ``k / 2`` groups similar sets share one. Signatures with few elements
+are left out, since documents that have no more than a passage in common would
+share them; a group then changes with one differing element, or says nothing, and
+a set uses as many groups more as it needs for ``k + 1`` of these changes. A set
+whose groups don't suffice gives all it has, and is cut anew by other hashes. No
+pair is missed. Sets near the upper end of a band also give the signatures of the
+next band.
 
 Equal sets count as one node from the start. Nodes that share a signature are
 candidates; they are compared with growing distance in the order of their
@@ -40,9 +43,13 @@ from lendlake.llm.text import byte_texts
 from lendlake.session import run_dir
 
 PARTS = 3
-LEAST_ELEMENTS = 2
+# Groups there are for each that a set needs if all its signatures tell enough.
+SPARE_GROUPS = 1.2
+ATTEMPTS = 8
 BAND_RATIO = 1.5
 SKETCH_BITS = 512
+# Documents whose sets a task holds at once.
+SLICE_ROWS = 500
 # Nodes of a bucket are compared in these ranges of distance, one after the
 # other; the last ones exceed any bucket.
 REACHES = [(1, 2), *((2 * 8**step, 16 * 8**step) for step in range(14))]
@@ -109,31 +116,32 @@ def band_tops(largest: int) -> list[int]:
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of a set, as signed 64-bit values; none if only equal sets can link with it."""
-    size = len(elements)
-    differing = size * (100 - percent) // percent
-    if not differing:
-        return np.zeros(0, np.int64)
-    tops = band_tops(size * 100 // percent)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements + np.uint64(11)), dtype=np.uint64)])
-    found = []
+    size, largest = len(elements), len(elements) * 100 // percent
+    tops = band_tops(largest)
+    found = [np.zeros(0, np.uint64)]
     for band in range(int(np.searchsorted(tops, size)), len(tops)):
-        most = tops[band] * (100 - percent) // percent
-        groups = (most // 2 + 1) * 13 // 10 + 1
-        parts = (elements >> np.uint64(32)) * np.uint64(PARTS * groups) >> np.uint64(32)
-        edges = np.searchsorted(parts, np.arange(PARTS * groups + 1, dtype=np.uint64))
-        counts = np.diff(edges).reshape(groups, PARTS)
-        hashes = np.diff(sums[edges]).reshape(groups, PARTS)
-        counts = counts.sum(1, keepdims=True) - counts
-        hashes = hashes.sum(1, keepdims=True, dtype=np.uint64) - hashes
-        weak = (counts.min(1) < LEAST_ELEMENTS).cumsum()
-        enough = np.flatnonzero(np.arange(1, groups + 1) - differing // 2 >= 1 + weak)
-        places = np.arange(band << 40, (band << 40) + PARTS * groups, dtype=np.uint64).reshape(groups, PARTS)
-        hashes = mix(hashes + mix(places))
-        if len(enough):
-            used = enough[0] + 1
-            found.append(hashes[:used][counts[:used] >= LEAST_ELEMENTS])
-        else:
-            found.append(hashes.ravel())
+        differing = (size + min(tops[band], largest)) * (100 - percent) // (100 + percent)
+        groups = int((tops[band] * (100 - percent) // (100 + percent) + 1) * SPARE_GROUPS) + 1
+        for attempt in range(ATTEMPTS * bool(differing)):
+            held = np.sort(mix(elements + np.uint64(attempt))) if attempt else elements
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(held + np.uint64(11)), dtype=np.uint64)])
+            parts = (held >> np.uint64(32)) * np.uint64(PARTS * groups) >> np.uint64(32)
+            edges = np.searchsorted(parts, np.arange(PARTS * groups + 1, dtype=np.uint64))
+            counts = np.diff(edges).reshape(groups, PARTS)
+            hashes = np.diff(sums[edges]).reshape(groups, PARTS)
+            counts = counts.sum(1, keepdims=True) - counts
+            hashes = hashes.sum(1, keepdims=True, dtype=np.uint64) - hashes
+            first = (band * ATTEMPTS + attempt) << 40
+            hashes = mix(hashes + mix(np.arange(first, first + PARTS * groups, dtype=np.uint64).reshape(groups, PARTS)))
+            telling = counts >= max(1, max(2, tops[band] // (3 * groups)) - attempt // 2)
+            # Differing elements it takes to change every telling signature of a group.
+            needed = np.minimum(telling.sum(1), 1) + telling.all(1)
+            enough = np.flatnonzero(np.cumsum(needed) > differing)
+            if len(enough):
+                used = enough[0] + 1
+                found.append(hashes[:used][telling[:used]])
+                break
+            found.append(hashes[telling] if attempt < ATTEMPTS - 1 else hashes.ravel())
     return np.concatenate(found).view(np.int64)
 
 
@@ -177,16 +185,17 @@ class NgramJoin:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, seen = Shingler(words), set()
             for batch in batches:
-                found, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for text in byte_texts(batch.column(1)):
-                    elements = shingles(text)
-                    node = set_hash(elements)
-                    if node not in seen:
-                        seen.add(node)
-                        found.append(signatures(elements, percent))
-                        nodes.append(np.full(len(found[-1]), node))
-                columns = [pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))]
-                yield pa.RecordBatch.from_arrays(columns, ["signature", "node"])
+                for start in range(0, batch.num_rows, SLICE_ROWS):
+                    found, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                    for text in byte_texts(batch.column(1).slice(start, SLICE_ROWS)):
+                        elements = shingles(text)
+                        node = set_hash(elements)
+                        if node not in seen:
+                            seen.add(node)
+                            found.append(signatures(elements, percent))
+                            nodes.append(np.full(len(found[-1]), node))
+                    columns = [pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))]
+                    yield pa.RecordBatch.from_arrays(columns, ["signature", "node"])
 
         rows = self.docs.mapInArrow(run, "signature long, node long")
         bucket = Window.partitionBy("signature")
@@ -201,8 +210,8 @@ class NgramJoin:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = Shingler(words)
             for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    sets = [shingles(text) for text in byte_texts(batch.column(0).slice(start, 500))]
+                for start in range(0, batch.num_rows, SLICE_ROWS):
+                    sets = [shingles(text) for text in byte_texts(batch.column(0).slice(start, SLICE_ROWS))]
                     columns = [
                         pa.array([set_hash(x) for x in sets], pa.int64()),
                         pa.array([len(x) for x in sets], pa.int64()),

@@ -26,16 +26,15 @@ def hashed_sample(frame: DataFrame, keys: list[str], most: int) -> DataFrame:
 def hashed_sample_per_group(frame: DataFrame, keys: list[str], group: str, most: int) -> DataFrame:
     """Of each ``group``, the ``most`` rows with the smallest hash of their ``keys``, in that order.
 
-    A first pass counts the rows per group and range of hashes. Only rows of the
-    lowest ranges that hold enough are sorted, so a group of any size is no
-    burden to the task that sorts it.
+    A first pass counts the rows per group and range of hashes, and finds the
+    lowest ranges that hold enough: no more of them than the sample has rows, so
+    they are sent to all tasks. Only rows of these ranges are moved and sorted.
     """
     draw = F.xxhash64(*(F.col(f"`{key}`") for key in keys))
     drawn = frame.withColumns({"draw": draw, "part": F.shiftright(draw, 48)})
     before = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = drawn.groupBy(group, "part").agg(F.count(F.lit(1)).alias("rows"))
     needed = counts.withColumn("before", F.coalesce(F.sum("rows").over(before), F.lit(0))).where(F.col("before") < most)
-    last = needed.groupBy(group).agg(F.max("part").alias("last"))
-    low = drawn.join(last, group).where("part <= last")
+    low = drawn.join(F.broadcast(needed.select(group, "part")), [group, "part"])
     place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
     return low.withColumn("place", place).where(F.col("place") <= most).orderBy(group, "place").select(*frame.columns)

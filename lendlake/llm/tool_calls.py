@@ -11,7 +11,7 @@ else moves. Arguments are checked against the parameters of their tool.
 Only column expressions and joins; a conversation is never gathered in one
 task. Odd input: results without an identifier or without a call keep their
 turn and have status ``no_call``; if an identifier is used twice, the first call
-has it; malformed arguments, unknown tools and missing or mistyped parameters
+has it; malformed arguments, among them JSON followed by other text, unknown tools and missing or mistyped parameters
 get their own status; null texts are null in the JSON; an empty table gives an
 empty result; further columns are left out.
 """
@@ -30,14 +30,27 @@ JSON_TYPES = {"string": r"STRING", "integer": r"BIGINT", "number": r"BIGINT|DOUB
 Tools = Mapping[str, Mapping[str, tuple[str, bool]]]
 
 
+def parsed_json(text: Column) -> Column:
+    """The JSON value that a text holds, NULL unless it holds one value and nothing else.
+
+    The parser stops at the end of a value. The text is therefore read as the
+    first of two elements of an array, the second being its own hash, which
+    further text would push away or cut off.
+    """
+    end = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == end) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def argument_status(name: Column, arguments: Column, tools: Tools) -> Column:
     """``ok``, or what is wrong with the arguments of a call."""
-    parsed = F.try_parse_json(arguments)
+    parsed = parsed_json(arguments)
     status = F.lit("unknown_tool")
     for tool, parameters in tools.items():
         wrong = F.lit(None).cast("string")
         for parameter, (kind, required) in parameters.items():
-            found = F.schema_of_variant(F.try_variant_get(parsed, f"$.{parameter}", "variant"))
+            found = F.schema_of_variant(F.try_variant_get(parsed, f"$['{parameter}']", "variant"))
             missing = found.isNull() | (found == "VOID")
             bad = F.when(missing, F.lit("missing_argument") if required else F.lit(None)).when(~found.rlike(f"^(?:{JSON_TYPES[kind]})$"), "mistyped_argument")
             wrong = F.coalesce(wrong, bad)
@@ -61,7 +74,7 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
         "conv_id", "turn", F.col("turn").alias("order_turn"), F.lit(-1).alias("order_call"), F.lit(0).alias("order_step"), none.alias("status"),
         line("message", conv_id=F.col("conv_id"), role=F.col("role"), text=F.col("text")).alias("line"),
     )
-    canonical = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.col("arguments"))
+    canonical = F.coalesce(F.to_json(parsed_json(F.col("arguments"))), F.col("arguments"))
     asked = calls.select(
         "conv_id", "turn", F.col("turn").alias("order_turn"), F.col("call").alias("order_call"), F.lit(0).alias("order_step"),
         argument_status(F.col("name"), F.col("arguments"), tools).alias("status"),
