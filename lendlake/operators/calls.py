@@ -345,8 +345,8 @@ def approx_distinct_clients(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- reloads
 
 
-def reload_winners(reloads: DataFrame) -> DataFrame:
-    """Winning re-delivered line per ``call_id``: latest ``loaded_at``, ties to the greater file name.
+def winning_lines(reloads: DataFrame) -> DataFrame:
+    """Winning re-delivered line per ``call_id``, as delivered: latest ``loaded_at``, ties to the greater file name.
 
     Lines with an invalid duration are ignored; exact repeats inside a file
     are the same struct, so they count once.  One aggregation, combined
@@ -355,12 +355,17 @@ def reload_winners(reloads: DataFrame) -> DataFrame:
     other = [c for c in CALL_COLUMNS if c != "call_id"]
     valid = reloads.where(F.col("call_id").isNotNull() & duration_is_valid("duration_sec"))
     best = valid.groupBy("call_id").agg(F.max(F.struct("loaded_at", "file_name", *other)).alias("w"))
-    return best.select(
-        "call_id",
-        *[(stored_duration(F.col(f"w.{c}")) if c == "duration_sec" else F.col(f"w.{c}")).alias(c) for c in other],
-        F.col("w.loaded_at").alias("loaded_at"),
-        F.col("w.file_name").alias("file_name"),
-    )
+    return best.select("call_id", *(F.col(f"w.{c}").alias(c) for c in [*other, "loaded_at", "file_name"]))
+
+
+def with_stored_duration(lines: DataFrame) -> DataFrame:
+    """Valid call lines with their duration as the call table stores it."""
+    return lines.withColumn("duration_sec", stored_duration("duration_sec"))
+
+
+def reload_winners(reloads: DataFrame) -> DataFrame:
+    """The winning re-delivered lines as rows of the call table."""
+    return with_stored_duration(winning_lines(reloads))
 
 
 def upsert_reloads(keyed: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import applications as ops
-from lendlake.operators import quality
+from lendlake.operators import applicants, quality
 from lendlake.operators.sampling import stratified_sample
 from lendlake.plans.inputs import APPLICATIONS, raw_applications, raw_with_position
 
@@ -159,3 +159,18 @@ def applications_stratified_sample(spark: SparkSession, root: str, rates: dict |
     """Raw application lines sampled per region, reproducibly (rate 0.01 per region by default)."""
     lines, identity = raw_with_position(spark, root, APPLICATIONS)
     return stratified_sample(lines, "region_code", rates, default_rate, seed, identity)
+
+
+def applicant_weekly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the customers who first applied in a week, how many applied again in each later week."""
+    return applicants.weekly_cohorts(typed(spark, root))
+
+
+def credit_score_population_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly stability index of credit scores per product, against the product's first week."""
+    return applicants.score_population_shift(_typed_once(spark, root, ["product_type", "credit_score", "event_ts"]))
+
+
+def resubmitted_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Applications that were probably sent before under another customer id."""
+    return applicants.resubmitted_applications(typed(spark, root))

@@ -394,3 +394,32 @@ FROM (
   UNION ALL BY NAME SELECT 3 AS grouping_id, * FROM ({DM_DECISION_CHANNEL_SQL})
 )
 """
+
+APPLICANT_WEEKLY_COHORTS_SQL = f"""
+WITH {TYPED_APPLICATIONS},
+weeks AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', event_ts) AS DATE) AS week FROM typed WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL),
+firsts AS (SELECT customer_id, min(week) AS cohort_week FROM weeks GROUP BY customer_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, cohort_size, count(*) AS active_customers,
+  {r2('100.0 * count(*) / cohort_size')} AS active_rate_percent
+FROM weeks JOIN firsts USING (customer_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""
+
+CREDIT_SCORE_POPULATION_SHIFT_SQL = f"""
+WITH {TYPED_APPLICATIONS},
+s AS (
+  SELECT coalesce('=' || product_type, '') AS product, product_type, CAST(date_trunc('week', event_ts) AS DATE) AS week_start, credit_score // 50 AS band
+  FROM typed WHERE event_ts IS NOT NULL AND credit_score BETWEEN 300 AND 850
+),
+weeks AS (SELECT product, product_type, week_start, count(*) AS n FROM s GROUP BY ALL),
+grid AS (SELECT * FROM weeks, (SELECT unnest(range(6, 18)) AS band)),
+shares AS (
+  SELECT g.product, g.product_type, g.week_start, g.n, g.band, CASE WHEN count(s.band) = 0 THEN 0.0001 ELSE count(s.band) / g.n END AS share
+  FROM grid g LEFT JOIN s ON s.product = g.product AND s.week_start = g.week_start AND s.band = g.band
+  GROUP BY g.product, g.product_type, g.week_start, g.n, g.band
+),
+firsts AS (SELECT product, min(week_start) AS week_start FROM weeks GROUP BY product)
+SELECT p.product_type, p.week_start, p.n AS scores_count, sum((p.share - q.share) * ln(p.share / q.share)) AS stability_index
+FROM shares p JOIN firsts f ON f.product = p.product JOIN shares q ON q.product = p.product AND q.week_start = f.week_start AND q.band = p.band
+WHERE p.week_start > f.week_start GROUP BY p.product, p.product_type, p.week_start, p.n
+"""

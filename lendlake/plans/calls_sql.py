@@ -71,7 +71,7 @@ CALL_DURATION_BY_REGION_CAMPAIGN_SQL = f"""WITH {KEYED_CALLS}
 SELECT region_code, campaign_type, avg(duration_sec) AS avg_duration_sec, CAST(count(call_id) AS BIGINT) AS calls_count
 FROM keyed GROUP BY region_code, campaign_type"""
 
-CALLS_DASHBOARD_REFRESH_SQL = f"""WITH {KEYED_CALLS}
+_CHARTS = """
 SELECT 'total' AS chart, CAST(NULL AS VARCHAR) AS dim1, CAST(NULL AS VARCHAR) AS dim2,
   CAST(count(call_id) AS BIGINT) AS calls_count, CAST(NULL AS DOUBLE) AS avg_duration_sec FROM keyed
 UNION ALL
@@ -86,6 +86,8 @@ SELECT 'duration_by_region_campaign', region_code, campaign_type, CAST(count(cal
 FROM keyed GROUP BY region_code, campaign_type
 """
 
+CALLS_DASHBOARD_REFRESH_SQL = f"WITH {KEYED_CALLS}{_CHARTS}"
+
 CALLS_TABLE_PREVIEW_SQL = f"WITH {KEYED_CALLS}\nSELECT * FROM keyed ORDER BY call_id LIMIT 10"
 
 CALL_RESPONSE_RULE_VIOLATIONS_SQL = f"""WITH {KEYED_CALLS}
@@ -167,6 +169,14 @@ UNION ALL
 SELECT {_CALL_COLS}, loaded_at FROM reload_winners
 """
 
+# The charts counted anew over the merged call table.
+CALLS_DASHBOARD_INCREMENTAL_SQL = f"""WITH {KEYED_CALLS},{_RELOAD_WINNERS},
+merged AS (
+  SELECT {_CALL_COLS} FROM keyed WHERE call_id NOT IN (SELECT call_id FROM reload_winners)
+  UNION ALL SELECT {_CALL_COLS} FROM reload_winners
+)
+{_CHARTS.replace("FROM keyed", "FROM merged")}"""
+
 CALLS_RELOAD_CHANGES_SQL = f"""WITH {KEYED_CALLS},{_RELOAD_WINNERS},
 j AS (
   SELECT w.call_id,

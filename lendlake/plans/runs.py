@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.operators.applications import type_applications
 from lendlake.operators.calls import keyed_calls
 from lendlake.operators.timelines import daily_client_sketches, distinct_clients
-from lendlake.plans import applications, jobs, timelines
+from lendlake.plans import applications, dashboard, jobs, timelines
 from lendlake.plans.inputs import call_reloads, raw_applications, raw_calls, topic_records
 from lendlake.session import run_dir
 from lendlake.sources.kafka import append_topic_files
@@ -111,6 +111,15 @@ def calls_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.calls_dashboard_refresh(keyed_calls(raw_calls(spark, root)), f"{out}/dashboard")
 
 
+def calls_dashboard_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Count the dashboard once, then bring it up to date by the calls that re-delivered files change."""
+    out = run_dir(spark, "calls_dashboard_incremental")
+    table = calls_keyed_load(spark, root)
+    reloads = call_reloads(spark, root)
+    dashboard.start_dashboard(table, reloads, f"{out}/loaded")
+    return dashboard.apply_files(table, reloads, f"{out}/loaded", f"{out}/updated")
+
+
 def calls_reload_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the re-delivered files into the keyed call table; returns the merged table written."""
     out = run_dir(spark, "calls_reload_upsert")

@@ -34,3 +34,8 @@ def customer_contact_sessions(spark: SparkSession, root: str) -> DataFrame:
 def calls_callback_followthrough(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: share of callback requests followed by another call within 3 days."""
     return ops.callback_followthrough(keyed(spark, root))
+
+
+def calls_answer_rate_by_attempt(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a client answers at each attempt since they last answered."""
+    return ops.answer_rate_by_attempt(keyed(spark, root))

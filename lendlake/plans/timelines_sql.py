@@ -106,3 +106,44 @@ SELECT campaign_type, count(*) AS callback_calls, count(*) FILTER (WHERE followe
   {r2('100.0 * count(*) FILTER (WHERE followed) / count(*)')} AS followthrough_rate_percent
 FROM asked GROUP BY campaign_type
 """
+
+MANUAL_REVIEW_OVERDUE_SQL = f"""WITH {PARSED},
+r AS (
+  SELECT application_id, customer_id, "timestamp" AS ts, "partition" AS p, "offset" AS o, lower(trim(decision_status)) = 'manual_review' AS in_review
+  FROM parsed WHERE application_id IS NOT NULL AND decision_status IS NOT NULL
+),
+turns AS (
+  SELECT * FROM (SELECT *, lag(in_review) OVER (PARTITION BY application_id ORDER BY ts, p, o) AS previous FROM r)
+  WHERE previous IS DISTINCT FROM in_review
+),
+reviews AS (SELECT *, lead(ts) OVER (PARTITION BY application_id ORDER BY ts, p, o) AS ended FROM turns)
+SELECT application_id, customer_id, ts AS review_since, ts + INTERVAL 48 HOUR AS overdue_since FROM reviews
+WHERE in_review AND (ended IS NULL OR ended > ts + INTERVAL 48 HOUR) AND ts + INTERVAL 48 HOUR < (SELECT max("timestamp") FROM loan_messages)
+"""
+
+CALLS_THEN_APPLICATIONS_SQL = f"""WITH {TYPED},
+a AS (
+  SELECT CAST(regexp_extract(customer_id, '^cust_([0-9]+)$', 1) AS HUGEINT) AS n, event_ts, min(application_id) AS application_id
+  FROM typed WHERE regexp_full_match(customer_id, 'cust_[0-9]+') AND event_ts IS NOT NULL GROUP BY ALL
+),
+c AS (
+  SELECT DISTINCT call_id, client_id, campaign_type, {CALL_TS} AS call_ts, CAST(regexp_extract(client_id, '^client_([0-9]+)$', 1) AS HUGEINT) AS n
+  FROM call_records WHERE regexp_full_match(client_id, 'client_[0-9]+') AND call_status = 'answered'
+)
+SELECT call_id, client_id, campaign_type, call_ts, a.event_ts AS first_application_ts, a.application_id
+FROM c ASOF JOIN a ON c.n = a.n AND c.call_ts < a.event_ts WHERE date_diff('second', call_ts, a.event_ts) <= 1209600
+"""
+
+CALLS_ANSWER_RATE_BY_ATTEMPT_SQL = f"""WITH {KEYED},
+c AS (
+  SELECT client_id, coalesce(call_status = 'answered', false) AS answered, row_number() OVER (PARTITION BY client_id ORDER BY call_ts, call_id) AS n
+  FROM (SELECT *, {CALL_TS} AS call_ts FROM keyed) WHERE call_ts IS NOT NULL AND client_id IS NOT NULL
+),
+attempts AS (
+  SELECT answered, n - coalesce(max(CASE WHEN answered THEN n END) OVER (
+    PARTITION BY client_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS attempt_no FROM c
+)
+SELECT attempt_no, count(*) AS calls_count, count(*) FILTER (WHERE answered) AS answered_count,
+  {r2('100.0 * count(*) FILTER (WHERE answered) / count(*)')} AS answer_rate_percent
+FROM attempts GROUP BY attempt_no
+"""

@@ -42,6 +42,12 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def start_appending(stream: DataFrame, mode: str, write: Callable[[DataFrame, str], None], path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Run ``stream`` with a folder per batch under ``path``; ``write`` takes a batch and its folder."""
+    return _start(stream, mode, lambda batch, batch_id: write(batch, _batch_folder(path, batch_id)), checkpoint, trigger, None)
+
+
 def read_appended(spark, path: str) -> DataFrame:
     """Rows appended by a batch-folder sink, without the batch column."""
     return spark.read.parquet(path).drop(BATCH_COLUMN)

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 
 from lendlake.operators import timelines as ops
-from lendlake.plans import applications_sql, messages, messages_sql, runs, timelines
+from lendlake.plans import applications, applications_sql, calls_sql, messages, messages_sql, runs, timelines
 from lendlake.plans import timelines_sql as sql
+from lendlake.streaming import runs as streams
 from tests.compare import assert_same, duckdb_rows
 from tests.conftest import data_dir
 
@@ -23,6 +24,12 @@ CASES = {
     "calls_callback_followthrough": (timelines.calls_callback_followthrough, sql.CALLS_CALLBACK_FOLLOWTHROUGH_SQL),
     "messages_document_completeness": (messages.messages_document_completeness, messages_sql.MESSAGES_DOCUMENT_COMPLETENESS_SQL),
     "applications_curated_layer": (runs.applications_curated_layer, applications_sql.APPLICATIONS_CURATED_LAYER_SQL),
+    "calls_answer_rate_by_attempt": (timelines.calls_answer_rate_by_attempt, sql.CALLS_ANSWER_RATE_BY_ATTEMPT_SQL),
+    "applicant_weekly_cohorts": (applications.applicant_weekly_cohorts, applications_sql.APPLICANT_WEEKLY_COHORTS_SQL),
+    "credit_score_population_shift": (applications.credit_score_population_shift, applications_sql.CREDIT_SCORE_POPULATION_SHIFT_SQL),
+    "calls_dashboard_incremental": (runs.calls_dashboard_incremental, calls_sql.CALLS_DASHBOARD_INCREMENTAL_SQL),
+    "manual_review_overdue_stream": (streams.manual_review_overdue_stream, sql.MANUAL_REVIEW_OVERDUE_SQL),
+    "calls_then_applications_stream": (streams.calls_then_applications_stream, sql.CALLS_THEN_APPLICATIONS_SQL),
     "applications_marts_stacked": (runs.applications_marts_stacked, applications_sql.APPLICATIONS_MARTS_STACKED_SQL),
 }
 
@@ -92,4 +99,5 @@ def test_one_busy_person_over_many_days(spark):
 
     assert rows(ops.prior_history(typed, keyed).collect()) == rows(expected(sql.APPLICANT_PRIOR_HISTORY_SQL))
     assert rows(ops.peak_concurrency(keyed).collect()) == rows(expected(sql.CALLS_PEAK_CONCURRENCY_SQL))
+    assert rows(ops.answer_rate_by_attempt(keyed).collect()) == rows(expected(sql.CALLS_ANSWER_RATE_BY_ATTEMPT_SQL))
     assert rows(ops.callback_followthrough(keyed).collect()) == rows(expected(sql.CALLS_CALLBACK_FOLLOWTHROUGH_SQL))
