@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -28,17 +28,22 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     def smallest(directed: DataFrame) -> DataFrame:
         return directed.groupBy("a").agg(F.min("b").alias("least"))
 
-    edges = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), folder, "links")
+    def stored(edges: DataFrame) -> tuple[DataFrame, dict]:
+        """The distinct edges as a table, and their number and joint hash, counted while they are written."""
+        seen = Observation()
+        table = written(edges.observe(seen, F.count("*").alias("edges"), F.bit_xor(F.xxhash64("a", "b")).alias("hash")), folder, "links")
+        return table, seen.get
+
+    edges, state = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = smallest(both).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = large.join(smallest(large), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         tied = large.groupBy("a").agg(F.min("b").alias("b")).unionByName(small).distinct()
-        tied = written(tied, folder, "links")
-        same = tied.join(edges, ["a", "b"], "left_anti").isEmpty() and edges.join(tied, ["a", "b"], "left_anti").isEmpty()
-        edges = tied
-        if same:
+        before = state
+        edges, state = stored(tied)
+        if state == before:
             break
     centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)

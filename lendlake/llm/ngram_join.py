@@ -50,9 +50,10 @@ BAND_RATIO = 1.5
 SKETCH_BITS = 512
 # Documents whose sets a task holds at once.
 SLICE_ROWS = 500
-# Nodes of a bucket are compared in these ranges of distance, one after the
-# other; the last ones exceed any bucket.
-REACHES = [(1, 2), *((2 * 8**step, 16 * 8**step) for step in range(14))]
+# A step compares nodes up to the largest of these distances that makes no more
+# than so many pairs for each row of the buckets; the last exceeds any bucket.
+REACHES = [2 * 8**step for step in range(15)]
+PAIRS_PER_ROW = 64
 # Places of a bucket that one join key holds, at least while the distances are smaller.
 BLOCK_PLACES = 1024
 _BASE = pow(0x9E3779B97F4A7C15, 1, 1 << 64)
@@ -264,21 +265,35 @@ class NgramJoin:
         buckets = self.buckets()
         members = self.members(buckets.select("node").distinct(), profiles)
         pairs = written(self._first_pairs(buckets, members), self.folder, "pairs")
-        tested, links, labels = pairs, None, None
-        for reach, until in REACHES:
+        allowed = PAIRS_PER_ROW * buckets.count()
+        tested, labels, reach, widest = pairs, None, 1, 1
+        while True:
             found = written(self.linked(pairs, members), self.folder, "found")
             if not found.isEmpty():
-                links = found if links is None else links.unionByName(found)
-                labels = written(connected_components(links, self.folder), self.folder, "labels")
-                links = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                labels = written(self._joined_components(labels, found), self.folder, "labels")
+            if reach > widest:
+                break
             buckets = self._unsettled(buckets, members, labels, reach)
-            if buckets.isEmpty():
+            until, widest = self._next_reach(buckets, reach, allowed)
+            if not widest:
                 break
             pairs = self._pairs_within(buckets, reach, until).join(tested, ["a", "b"], "left_anti")
             pairs = written(pairs, self.folder, "pairs")
-            tested = tested.unionByName(pairs)
+            tested, reach = tested.unionByName(pairs), until
         return labels if labels is not None else profiles.select("node", F.col("node").alias("component")).limit(0)
 
+    def _joined_components(self, labels: DataFrame | None, links: DataFrame) -> DataFrame:
+        """The labels after new links, which are followed between whole components."""
+        if labels is None:
+            return connected_components(links, self.folder)
+        for side in "ab":
+            own = labels.select(F.col("node").alias(side), F.col("component").alias("known"))
+            links = links.join(own, side, "left").withColumn(side, F.coalesce("known", side)).drop("known")
+        joined = connected_components(links, self.folder)
+        moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
+        settled = labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+        return settled.unionByName(joined).distinct()
+
     def _first_pairs(self, buckets: DataFrame, members: DataFrame) -> DataFrame:
         """Every node with the smallest node that is first in one of its buckets."""
         first = buckets.where("place = 1").select("signature", F.col("node").alias("a"))
@@ -288,20 +303,31 @@ class NgramJoin:
         near = pairs.join(sides[0], "node_a").join(sides[1], "node_b").where(self._may_link())
         return near.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
+    def _next_reach(self, buckets: DataFrame, reach: int, allowed: int) -> tuple[int, int]:
+        """The distance up to which to compare next, neighbours first, and the size of the largest unsettled bucket, 0 if there is none."""
+        later = [until for until in REACHES if until > reach]
+        outside = F.when(F.col("component") != F.col("low"), F.col("last"))
+        pairs = [F.sum(F.when(outside.isNotNull(), F.least(F.lit(2 * until), outside))).alias(str(until)) for until in later]
+        counts = buckets.agg(F.max("last").alias("widest"), *pairs).first()
+        fitting = [until for until in later if reach > 1 and (counts[str(until)] or 0) <= allowed]
+        return (fitting or later)[-1 if fitting else 0], counts["widest"] or 0
+
     def _pairs_within(self, buckets: DataFrame, reach: int, until: int) -> DataFrame:
-        """Pairs of different components that lie ``reach`` to ``until - 1`` places apart in a bucket and may link."""
+        """Pairs of different components that lie ``reach`` to ``until - 1`` places apart in a bucket and may link.
+
+        One side of each is outside the bucket's first component, to which most nodes of a large group belong.
+        """
         span = min(until, max(reach, BLOCK_PLACES))
-        block = F.floor(F.col("place") / span)
-        columns = ("node", "place", "component", "size", "sketch")
-        furthest = F.least(block + -(-(until - 1) // span), F.floor(F.col("last") / span))
-        later = F.explode(F.sequence(block + reach // span, furthest))
-        has_later = buckets.where(F.col("place") + reach <= F.col("last"))
-        left = _side(has_later, "a", *columns, signature=F.col("signature"), block=later)
+        block, width = F.floor(F.col("place") / span), -(-(until - 1) // span)
+        around = F.sequence(F.greatest(F.lit(0).cast("long"), block - width), F.least(block + width, F.floor(F.col("last") / span)))
+        columns = ("node", "place", "component", "low", "size", "sketch")
+        left = _side(buckets.where("component != low"), "a", *columns, signature=F.col("signature"), block=F.explode(around))
         right = _side(buckets, "b", *columns, signature=F.col("signature"), block=block)
-        near = (F.col("place_b") - F.col("place_a")).between(reach, until - 1) & (F.col("component_a") != F.col("component_b"))
+        near = F.abs(F.col("place_b") - F.col("place_a")).between(reach, until - 1) & (F.col("component_a") != F.col("component_b"))
+        once = (F.col("component_b") == F.col("low_b")) | (F.col("place_a") < F.col("place_b"))
         both = (left["signature"] == right["signature"]) & (left["block"] == right["block"])
-        pairs = left.join(right, both & near & self._may_link())
-        return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        pairs = left.join(right, both & near & once & self._may_link())
+        return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
     def _unsettled(self, buckets: DataFrame, members: DataFrame, labels: DataFrame | None, reach: int) -> DataFrame:
         """Rows of the buckets that hold several components and nodes at least ``reach`` places apart, with the last place."""
@@ -311,7 +337,7 @@ class NgramJoin:
         else:
             rows = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         spread = rows.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
-        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.col("last") > reach)).select("signature", "last")
+        open_buckets = spread.where((F.col("low") != F.col("high")) & (F.col("last") > reach)).select("signature", "low", "last")
         rows = rows.join(open_buckets, "signature").join(members.select("node", "size", "sketch"), "node")
         return written(rows, self.folder, "buckets")
 
