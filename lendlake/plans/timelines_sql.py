@@ -147,3 +147,14 @@ SELECT attempt_no, count(*) AS calls_count, count(*) FILTER (WHERE answered) AS
   {r2('100.0 * count(*) FILTER (WHERE answered) / count(*)')} AS answer_rate_percent
 FROM attempts GROUP BY attempt_no
 """
+
+# Facts of the star schema without their keys, which are free to choose.
+CONTACT_FACTS_SQL = f"""WITH {TYPED}, {KEYED}, {PARSED},
+facts AS (
+  SELECT 'application' AS source, application_id AS source_id, event_ts AS contact_ts, regexp_extract(customer_id, '^cust_([0-9]+)$', 1) AS n, region_code
+  FROM typed
+  UNION ALL SELECT 'message', application_id, {SUBMITTED_TS}, regexp_extract(customer_id, '^cust_([0-9]+)$', 1), region_code FROM parsed WHERE o IS NOT NULL
+  UNION ALL SELECT 'call', call_id, {CALL_TS}, regexp_extract(client_id, '^client_([0-9]+)$', 1), region_code FROM keyed
+)
+SELECT source, source_id, contact_ts, TRY_CAST(n AS BIGINT) AS customer_number, nullif(upper(trim(region_code)), '') AS region_code FROM facts
+"""
