@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.rules import APPROVED, MANUAL_REVIEW, REJECTED
+from lendlake.operators.applications import APPLICATION_VOCABULARIES
 
 DECISIONS = [APPROVED, REJECTED, MANUAL_REVIEW]
 NUMERIC_FEATURES = ["requested_amount", "term_months", "credit_score"]
@@ -38,13 +39,17 @@ def _prepared(typed: DataFrame) -> DataFrame:
 
 
 def approval_pipeline(max_iter: int = 40) -> Pipeline:
+    """Codes outside their vocabulary share one category, so the model's size does not depend on the data."""
+    indexers = [
+        StringIndexerModel.from_labels(APPLICATION_VOCABULARIES[c], c, f"{c}_index", handleInvalid="keep") for c in CATEGORICAL_FEATURES
+    ]
     imputed = [f"{c}_imputed" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_index" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}_vector" for c in CATEGORICAL_FEATURES]
     return Pipeline(
         stages=[
             Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
-            StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
+            *indexers,
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
             LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.001, standardization=True),

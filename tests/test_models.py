@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,25 +32,53 @@ def test_approval_model_beats_majority_class_on_holdout(spark):
     assert probs.where(F.abs(F.col("s") - 1) > 1e-6).count() == 0
 
 
-def test_propensity_is_no_worse_than_a_constant_on_holdout(spark):
+def _log_losses(spark_rows, rate: float) -> tuple[float, float]:
+    """Mean log loss of the predicted chances, and of the constant ``rate``."""
+    rows = spark_rows.select("label", "probability").collect()
+
+    def loss(chance):
+        return -sum(math.log(max(chance(r) if r.label else 1 - chance(r), 1e-12)) for r in rows) / len(rows)
+
+    return loss(lambda r: r.probability), loss(lambda r: rate)
+
+
+def test_propensity_ranks_every_client(spark):
     root = os.path.join(data_dir(), "sf0.01")
     keyed = keyed_calls(raw_calls(spark, root))
-    model, features = propensity.train_propensity(keyed)
-    scored = propensity.score_calls(model, features)
-    train_rate = features.where(~F.col("is_holdout")).agg(F.avg("label")).collect()[0][0]
-    rows = scored.where("is_holdout").select("label", "probability").collect()
-
-    def log_loss(p_of):
-        eps = 1e-12
-        return -sum(
-            r.label * math.log(max(p_of(r), eps)) + (1 - r.label) * math.log(max(1 - p_of(r), eps)) for r in rows
-        ) / len(rows)
-
-    assert log_loss(lambda r: r.probability) <= log_loss(lambda r: train_rate) + 0.01
-    ranked = propensity.rank_clients(scored)
+    ranked = propensity.call_response_propensity(keyed)
     assert ranked.count() == keyed.where(F.col("client_id").isNotNull()).select("client_id").distinct().count()
 
 
+def test_propensity_learns_from_campaign_and_earlier_calls(spark):
+    """Calls made up for this test: every fourth client tends to be interested, in one campaign more than in others."""
+    draw, rows = random.Random(5), []
+    for call in range(6000):
+        client, campaign = draw.randrange(300), draw.choice(["deposit", "mortgage"])
+        interested = draw.random() < (0.75 if client % 4 == 0 else 0.03) + (0.2 if campaign == "deposit" else 0)
+        time = f"2026-05-{draw.randrange(1, 29):02}T{draw.randrange(8, 20):02}:00:00Z"
+        response = "interested" if interested else "not_interested"
+        rows.append((f"call_{call}", time, f"client_{client}", "DE-NW", campaign, "answered", response))
+    calls = spark.createDataFrame(
+        rows, "call_id string, call_time string, client_id string, region_code string, campaign_type string, call_status string, client_response string"
+    )
+    model, features = propensity.train_propensity(calls)
+    rate = features.where("NOT is_holdout").agg(F.avg("label")).first()[0]
+    learned, constant = _log_losses(propensity.score_calls(model, features).where("is_holdout"), rate)
+    assert learned < 0.8 * constant, (learned, constant)
+
+
+def test_contact_history_holds_earlier_days_only(spark):
+    """Calls made up for this test."""
+    days = [("a", 1, "interested"), ("b", 2, "callback"), ("c", 2, "interested"), ("d", 5, "interested"), ("e", None, "interested")]
+    rows = [(i, day and f"2026-05-0{day}T10:00:00Z", "client_1", "x", "y", "answered", response) for i, day, response in days]
+    rows.append(("f", "2026-05-09T10:00:00Z", None, "x", "y", "missed", None))
+    calls = spark.createDataFrame(
+        rows, "call_id string, call_time string, client_id string, region_code string, campaign_type string, call_status string, client_response string"
+    )
+    found = {r.call_id: (round(math.expm1(r.earlier_calls)), r.answered_share, round(r.interested_share, 3)) for r in propensity.call_features(calls).collect()}
+    assert found == {"a": (0, 0, 0), "b": (1, 1, 1), "c": (1, 1, 1), "d": (3, 1, 0.667), "e": (0, 0, 0), "f": (0, 0, 0)}
+
+
 def test_segments_assign_every_point_to_its_nearest_centre(spark):
     root = os.path.join(data_dir(), "sf0.001")
     typed = type_applications(raw_applications(spark, root))
