@@ -15,6 +15,7 @@ import os
 import sys
 
 from lendlake.plans import jobs
+from lendlake.plans.inputs import with_load_time
 from lendlake.schemas import APPLICATION_COLUMNS, CALL_COLUMNS
 from lendlake.session import build_session
 from lendlake.sources import kafka
@@ -140,7 +141,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "calls-dashboard":
         jobs.calls_dashboard_refresh(read_parquet(spark, args.table), args.output_root)
     elif args.job == "calls-reload":
-        reloads = read_table(spark, args.reloads, CALL_COLUMNS + ["file_name", "loaded_at"])
+        reloads = with_load_time(read_table(spark, args.reloads, CALL_COLUMNS + ["file_name", "loaded_at"]))
         jobs.calls_reload_upsert(read_parquet(spark, args.table), reloads, args.output_root)
     elif args.job == "messages-flatten":
         jobs.messages_flatten_job(_topic_records(spark, args), args.output_root)

@@ -57,8 +57,13 @@ def raw_calls(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, CALLS)
 
 
+def with_load_time(reloads: DataFrame) -> DataFrame:
+    """Re-delivered lines with ``loaded_at`` as a time, also where they come from CSV; an unreadable time is an error."""
+    return reloads.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+
+
 def call_reloads(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, CALL_RELOADS)
+    return with_load_time(load(spark, root, CALL_RELOADS))
 
 
 def topic_records(spark: SparkSession, root: str) -> DataFrame:

@@ -80,3 +80,13 @@ def test_jdbc_predicates_cover_every_key_once(spark):
         hits += df.where(F.expr(sql_pred)).count()
     assert hits == len(keys)
     assert "createTableColumnTypes" in jdbc.write_options()
+
+
+def test_load_times_from_csv_are_compared_as_times(spark, scratch_dir):
+    from lendlake.plans.inputs import with_load_time
+    from lendlake.sources.tables import read_table, write_csv
+
+    path = f"{scratch_dir}/reloads.csv"
+    write_csv(spark.createDataFrame([("early", "2026-05-31 9:00:00"), ("late", "2026-05-31 10:00:00")], "file_name string, loaded_at string"), path)
+    newest = with_load_time(read_table(spark, path, ["file_name", "loaded_at"])).orderBy("loaded_at", ascending=False).first()
+    assert newest.file_name == "late"
