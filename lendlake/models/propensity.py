@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.rules import ANSWERED
 from lendlake.operators.calls import CALL_VOCABULARIES, with_call_ts
+from lendlake.session import run_dir
 
 # Values of each category; all others share one more.
 CATEGORIES = {
@@ -77,13 +78,21 @@ def holdout_flag(key: str, test_percent: int = 20):
 
 
 def train_propensity(keyed_calls: DataFrame, test_percent: int = 20) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the calls outside the hold-out; return the model and the features of all calls.
+
+    The model is stored and read back. A freshly fitted one keeps a summary of its
+    training that holds the session, and tasks cannot receive that once the session
+    has observed a query.
+    """
     features = call_features(keyed_calls).withColumn("is_holdout", holdout_flag("call_id", test_percent))
     train = features.where(~F.col("is_holdout")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = propensity_pipeline().fit(train)
     finally:
         train.unpersist()
-    return model, features
+    path = f"{run_dir(keyed_calls.sparkSession, 'call_response_propensity')}/model"
+    model.write().save(path)
+    return PipelineModel.load(path), features
 
 
 def score_calls(model: PipelineModel, features: DataFrame) -> DataFrame:

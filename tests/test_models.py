@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendlake.models import approval, propensity, segments
@@ -67,6 +68,17 @@ def test_propensity_learns_from_campaign_and_earlier_calls(spark):
     assert learned < 0.8 * constant, (learned, constant)
 
 
+def test_propensity_scores_calls_in_a_session_with_observed_queries(spark):
+    """Calls made up for this test; a session that has observed a query once can no longer be sent to tasks."""
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    rows = [(f"call_{i}", "2026-05-01T10:00:00Z", f"client_{i % 7}", "DE-NW", "deposit", "answered", "interested" if i % 3 else "callback") for i in range(60)]
+    calls = spark.createDataFrame(
+        rows, "call_id string, call_time string, client_id string, region_code string, campaign_type string, call_status string, client_response string"
+    )
+    ranked = propensity.call_response_propensity(calls).collect()
+    assert len(ranked) == 7 and all(0 < r.propensity < 1 for r in ranked)
+
+
 def test_contact_history_holds_earlier_days_only(spark):
     """Calls made up for this test."""
     days = [("a", 1, "interested"), ("b", 2, "callback"), ("c", 2, "interested"), ("d", 5, "interested"), ("e", None, "interested")]
