@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
 
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 
 from lendlake.operators import timelines as ops
+from lendlake.operators.messages import parse_messages
 from lendlake.plans import applications, applications_sql, calls_sql, messages, messages_sql, runs, timelines
 from lendlake.plans import timelines_sql as sql
 from lendlake.streaming import runs as streams
@@ -101,3 +103,28 @@ def test_one_busy_person_over_many_days(spark):
     assert rows(ops.peak_concurrency(keyed).collect()) == rows(expected(sql.CALLS_PEAK_CONCURRENCY_SQL))
     assert rows(ops.answer_rate_by_attempt(keyed).collect()) == rows(expected(sql.CALLS_ANSWER_RATE_BY_ATTEMPT_SQL))
     assert rows(ops.callback_followthrough(keyed).collect()) == rows(expected(sql.CALLS_CALLBACK_FOLLOWTHROUGH_SQL))
+
+
+def test_history_of_a_busy_application(spark):
+    """Made-up messages, most of one application, whose state often returns or stays the same over midnight."""
+    draw, start = random.Random(5), dt.datetime(2026, 5, 1)
+    records, expected, last = [], [], {}
+    for at in range(900):
+        name, decision = draw.choice(["a", "a", "a", "b", None]), draw.choice(["approved", "approved", None])
+        time = start + dt.timedelta(minutes=at * 20)
+        records.append((json.dumps({"application_id": name, "decision_status": decision}).encode(), 0, at, time))
+        if name and last.get(name, (0, 0))[1] != decision:
+            last[name] = (last.get(name, (0, 0))[0] + 1, decision)
+            expected.append((name, last[name][0], time, decision))
+    table = spark.createDataFrame(records, "value binary, partition int, offset bigint, timestamp timestamp").repartition(5)
+    found = ops.application_history(parse_messages(table))
+    rows = found.orderBy("application_id", "version_no").collect()
+    assert [(r.application_id, r.version_no, r.valid_from, r.decision_status) for r in rows] == sorted(expected, key=lambda row: row[:2])
+    for row, following in zip(rows, [*rows[1:], None], strict=True):
+        is_last = following is None or following.application_id != row.application_id
+        assert row.is_current == is_last and row.valid_to == (None if is_last else following.valid_from)
+
+
+def test_history_is_not_sent_whole_to_every_task(spark, sf001):
+    plan = timelines.messages_application_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
