@@ -203,6 +203,16 @@ def test_samples_come_from_the_whole_table(spark):
     assert 3 in pii.fit_detector(table).trees
 
 
+def test_rare_personal_data_is_learned_from_the_whole_table(spark):
+    """The phone numbers are made up for the test: 12 in 30,000 documents."""
+    text = "if(id % 2500 = 7, concat('alpha +1 (361) 555-', 1000 + id % 9000), concat('order ', id, ' of 2024-03-14'))"
+    table = spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text")
+    detector = pii.fit_detector(table)
+    assert [(s.kind, s.end) for s in detector.spans("alpha (361) 555-8283")] == [(3, 20)] and not detector.spans("order 77 of 2024-03-14")
+    counts = pii.count_formats(table.repartition(3)).where("kind = 3 AND label = 0").agg({"rows": "sum"}).first()[0]
+    assert counts == 30_000 - 12
+
+
 def test_quality_model_learns_from_labels_stored_by_class(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "SAMPLE_ROWS", 100)
     table = spark.createDataFrame([(at, "### &&& " * 30 if at < 300 else " ".join(WORDS), int(at >= 300)) for at in range(600)], "doc_id long, text string, quality int").coalesce(1)
